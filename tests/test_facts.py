@@ -1,0 +1,19 @@
+from entityscope.plans import facts_sql
+from entityscope.plans.facts import scoped_facts
+from entityscope.plans.timelines import monthly_timeline
+from tests.oracle import assert_same_rows, duck_rows
+
+
+def test_scoped_facts_match_sql(spark, medium):
+    assert_same_rows(scoped_facts(spark, medium).collect(), duck_rows(medium, facts_sql.SCOPED_FACTS_SQL))
+
+
+def test_scoped_facts_odd_rows(spark, odd):
+    assert_same_rows(scoped_facts(spark, odd).collect(), duck_rows(odd, facts_sql.SCOPED_FACTS_SQL))
+
+
+def test_monthly_timeline_matches_sql_and_is_ordered(spark, medium):
+    rows = monthly_timeline(spark, medium).collect()
+    assert [r.start for r in rows] == sorted(r.start for r in rows)
+    assert_same_rows(rows, duck_rows(medium, facts_sql.MONTHLY_TIMELINE_SQL))
+    assert sum(r.sanction_id for r in rows) == scoped_facts(spark, medium).count()
