@@ -69,3 +69,30 @@ def string_list(doc: Column, prop: str) -> Column:
 def first(items: Column) -> Column:
     """First element of an array, null for a null array (never raises)."""
     return F.get(items, 0)
+
+
+def property_map(doc: Column) -> Column:
+    """The ``properties`` object as MAP<STRING, VARIANT>; null when missing or not an object."""
+    return F.try_variant_get(doc, member_path("properties"), "map<string,variant>")
+
+
+def is_string_list(value: Column) -> Column:
+    """True when a variant is a non-empty array of strings."""
+    return strict_string_list(value).isNotNull()
+
+
+def string_items(value: Column) -> Column:
+    """String items of a variant array (other items skipped); null when not an array."""
+    items = F.try_variant_get(value, "$", "array<variant>")
+    strings = F.filter(items, lambda x: F.schema_of_variant(x) == "STRING")
+    return F.transform(strings, lambda x: F.variant_get(x, "$", "string"))
+
+
+def shape_violation(value: Column) -> Column:
+    """Kind of a property value that is not a list of strings; null when it is one.
+
+    Empty arrays are not violations; an array holding any non-string is 'array'.
+    """
+    schema = F.schema_of_variant(value)
+    ok = (schema == "ARRAY<VOID>") | is_string_list(value)
+    return F.when(~ok, json_kind(value))
