@@ -1,0 +1,129 @@
+"""Incremental merging of the change feed into a kept store table.
+
+The kept table holds the store rows plus, per changed id, the key
+(changed_at, seq) of the change applied to it, and tombstones for deletes so
+that an older change arriving later can never overwrite a newer one or bring
+back a deleted id.  Each commit writes the new table and the feed position
+together under one folder that is renamed into place, so a run stopped at any
+point either committed everything or nothing.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from entityscope.operators.changes import DELETE, UPSERT, dedupe, latest_per_id, valid_changes, with_problem
+from entityscope.sources import sinks
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("entity", T.StringType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("applied_seq", T.LongType()),
+        T.StructField("deleted", T.BooleanType()),
+    ]
+)
+POSITION_SCHEMA = "received_at timestamp_ntz, batch long"
+
+
+def state_dir(root: str, source: str) -> str:
+    """A kept-state folder of its own for each source store."""
+    return os.path.join(root, hashlib.sha1(source.encode()).hexdigest()[:16])
+
+
+def initial_state(store: DataFrame) -> DataFrame:
+    return store.select(
+        "id", "dataset", "entity",
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+        F.lit(None).cast("bigint").alias("applied_seq"),
+        F.lit(False).alias("deleted"),
+    )
+
+
+def load(spark: SparkSession, root: str):
+    """The committed state table and feed position, or (None, None)."""
+    current = os.path.join(root, "current")
+    if not sinks.exists(spark, current):
+        return None, None
+    state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(current, "store"))
+    pos = spark.read.schema(POSITION_SCHEMA).parquet(os.path.join(current, "position")).first()
+    return state, pos
+
+
+def commit(spark: SparkSession, root: str, state: DataFrame, received_at, batch: int) -> None:
+    """Write the state and the position under one folder and rename it into place."""
+    tmp = os.path.join(root, f"commit-{uuid.uuid4().hex}")
+    state.write.mode("errorifexists").parquet(os.path.join(tmp, "store"))
+    spark.createDataFrame([(received_at, batch)], POSITION_SCHEMA).coalesce(1).write.parquet(os.path.join(tmp, "position"))
+    sinks._replace(spark, tmp, os.path.join(root, "current"))
+
+
+def merge_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply a batch of (deduplicated, valid) changes to the kept state.
+
+    Per id only the latest change of the batch is considered, and it wins only
+    if it is newer, by (changed_at, seq), than the change already applied.
+    Rows of ids it does not win for are kept unchanged.
+    """
+    latest = latest_per_id(changes).select(
+        "id", F.col("op").alias("_op"), F.col("entity").alias("_entity"),
+        F.col("changed_at").alias("_at"), F.col("seq").alias("_seq"),
+    )
+    applied = state.groupBy("id").agg(
+        F.max(F.struct(F.col("updated_at"), F.col("applied_seq"))).alias("_cur")
+    )
+    cand = latest.join(applied, "id", "left")
+    newer = cand.where(
+        F.col("_cur").isNull()
+        | F.col("_cur.applied_seq").isNull()
+        | (F.struct(F.col("_at"), F.col("_seq")) > F.struct(F.col("_cur.updated_at"), F.col("_cur.applied_seq")))
+    )
+    kept = state.join(newer.select("id"), "id", "left_anti")
+    replaced = newer.select(
+        "id",
+        F.lit(None).cast("string").alias("dataset"),
+        F.when(F.col("_op") == UPSERT, F.col("_entity")).alias("entity"),
+        F.col("_at").alias("updated_at"),
+        F.col("_seq").alias("applied_seq"),
+        (F.col("_op") == DELETE).alias("deleted"),
+    )
+    return kept.unionByName(replaced)
+
+
+def visible(state: DataFrame) -> DataFrame:
+    """The store as readers see it: tombstones dropped."""
+    return state.where(~F.col("deleted")).select("id", "dataset", "entity", "updated_at")
+
+
+def apply_feed(spark: SparkSession, root: str, store: DataFrame, feed: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Merge feed rows received after the committed position; return the visible store.
+
+    Invalid changes are written to ``quarantine_dir`` (one folder per commit).
+    """
+    state, pos = load(spark, root)
+    if state is None:
+        state, last, batch = initial_state(store), None, 0
+    else:
+        last, batch = pos.received_at, pos.batch
+    new = feed if last is None else feed.where(F.col("received_at") > F.lit(last))
+    mark = new.agg(F.max("received_at").alias("m")).first()["m"]
+    if mark is None:
+        return visible(state)
+    deduped = dedupe(new)
+    checked = with_problem(deduped)
+    sinks.publish_table(
+        checked.where(F.col("problem").isNotNull()).select("seq", "id", "problem"),
+        os.path.join(quarantine_dir, f"batch={batch + 1}"),
+    )
+    merged = merge_batch(state, valid_changes(deduped))
+    commit(spark, root, merged, mark, batch + 1)
+    state, _ = load(spark, root)
+    return visible(state)
