@@ -173,18 +173,19 @@ def period_summary(spark: SparkSession, tables_dir: str, params: ReportParams =
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def summary_document_row(summary: DataFrame, params: ReportParams) -> DataFrame:
+def summary_document_row(summary: DataFrame, params: ReportParams, keys=()) -> DataFrame:
     """Nest summary rows as period -> key -> count, plus ``last_updated``.
 
     A key in several dimensions keeps the value of the highest-ranked one
     (schema over origin over total).  The input holds one row per key, so the
     final one-row collect is bounded by the number of issuer codes and kinds.
     """
+    keys = list(keys)
     ranked = summary.withColumn("_rank", dimension_rank(F.col("dimension")))
-    per_key = ranked.groupBy("key").agg(
+    per_key = ranked.groupBy(*keys, "key").agg(
         F.max_by(F.struct(*PERIODS), F.col("_rank")).alias("v")
     )
-    maps = per_key.agg(
+    maps = per_key.groupBy(*keys).agg(
         *[
             F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("key"), F.col("v")[p])))).alias(p)
             for p in PERIODS
@@ -192,6 +193,7 @@ def summary_document_row(summary: DataFrame, params: ReportParams) -> DataFrame:
     )
     empty = F.create_map().cast("map<string,bigint>")
     return maps.select(
+        *keys,
         *[F.coalesce(F.col(p), empty).alias(p) for p in PERIODS],
         F.date_format(ts_lit(params.as_of), ISO_MICROS).alias("last_updated"),
     )

@@ -38,6 +38,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (staging space), if present."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def _replace(spark: SparkSession, tmp: str, final: str) -> None:
     fs, final_p = _fs(spark, final)
     _, tmp_p = _fs(spark, tmp)
