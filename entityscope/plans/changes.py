@@ -11,7 +11,7 @@ from entityscope.functions.dates import parse_timestamp
 from entityscope.operators.documents import parse_store
 from entityscope.params import DEFAULT_PARAMS, ReportParams, as_datetime, ts_lit
 from entityscope.plans.facts import scoped
-from entityscope.session import work_path
+from entityscope.session import source_key, work_path
 from entityscope.sources.sinks import exists, publish_table
 from entityscope.sources.tables import read_changes, read_store
 
@@ -32,7 +32,7 @@ def validate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The quarantine is written as its own table under the work folder.
     """
-    out = work_path(spark, "changes", "quarantine")
+    out = work_path(spark, "changes", source_key(tables_dir), "quarantine")
     publish_table(quarantine_changes(read_changes(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
@@ -51,9 +51,9 @@ def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the merged store.
     """
     changes = read_changes(spark, tables_dir)
-    out = work_path(spark, "changes", "merged_store")
+    out = work_path(spark, "changes", source_key(tables_dir), "merged_store")
     publish_table(merged_store(read_store(spark, tables_dir), changes), out)
-    publish_table(quarantine_changes(changes), work_path(spark, "changes", "quarantine"))
+    publish_table(quarantine_changes(changes), work_path(spark, "changes", source_key(tables_dir), "quarantine"))
     return spark.read.parquet(out)
 
 
@@ -69,7 +69,7 @@ def entity_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     this feed replace their earlier rows, other ids keep theirs.
     """
     new = versions(valid_changes(dedupe(read_changes(spark, tables_dir))))
-    out = work_path(spark, "changes", "entity_versions")
+    out = work_path(spark, "changes", source_key(tables_dir), "entity_versions")
     if exists(spark, out):
         old = spark.read.parquet(out)
         kept = old.join(new.select("id").distinct(), "id", "left_anti")

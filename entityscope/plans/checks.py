@@ -13,7 +13,7 @@ from entityscope.params import DEFAULT_PARAMS, ReportParams
 from entityscope.plans.facts import FACT_COLUMNS, scoped
 from entityscope.plans.publish import report_frames, write_outputs
 from entityscope.plans.reports import summary_rows
-from entityscope.session import cut_lineage, work_path
+from entityscope.session import cut_lineage, source_key, work_path
 from entityscope.sources import tables
 
 
@@ -119,7 +119,7 @@ def report_consistency_checks(spark: SparkSession, tables_dir: str, params: Repo
     store = tables.read_store(spark, tables_dir)
     facts = cut_lineage(scoped(store, params).select(*FACT_COLUMNS))
     frames = report_frames(facts, tables.read_authority_codes(spark, tables_dir), params)
-    write_outputs(frames, out_dir or work_path(spark, "checked_reports"))
+    write_outputs(frames, out_dir or work_path(spark, "checked_reports", source_key(tables_dir)))
     result = cut_lineage(consistency_checks(frames, summary_rows(facts, params)))
     failed = result.where(~F.col("passed")).collect()
     if fail and failed:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -45,6 +46,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_root(spark), *parts)
 
 
+def source_key(tables_dir: str) -> str:
+    """A short stable name for a tables folder, so each source keeps its own outputs."""
+    path = os.path.abspath(tables_dir)
+    return os.path.basename(path.rstrip("/")) + "-" + hashlib.sha1(path.encode()).hexdigest()[:10]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder (survives executor loss)."""
     work_root(df.sparkSession)
