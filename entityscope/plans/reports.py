@@ -109,6 +109,8 @@ def by_type_rows(facts: DataFrame, params: ReportParams, days: int = 10) -> Data
     recent = recent_facts(facts, params).withColumn("bucket", bucket_category(F.col("schema"), TYPE_BUCKETS))
     present = recent.agg(*[F.max(F.col("bucket") == b).alias(b) for b in TYPE_COLUMNS]).first()
     columns = [b for b in TYPE_COLUMNS if present is not None and present[b]]
+    if not columns:
+        return recent.select(F.to_date("start").alias("start")).limit(0)
     daily = recent.groupBy(F.to_date("start").alias("start")).agg(
         *[F.count_if(F.col("bucket") == b).alias(b) for b in columns]
     )
@@ -135,12 +137,15 @@ def by_origin_rows(facts: DataFrame, params: ReportParams) -> DataFrame:
 
     ``start`` is the day as ISO text (empty on the icon row); each origin column
     holds the day's count as text, empty when there is none.  Columns follow the
-    origins in ascending order.
+    origins in ascending order.  With no issuing country there is no column to
+    carry an icon, so the result has no rows.
     """
     recent = recent_facts(facts, params).where(F.col("origin").isNotNull())
     origins = [r[0] for r in recent.select("origin").distinct().orderBy("origin").limit(MAX_PIVOT_COLUMNS + 1).collect()]
     if len(origins) > MAX_PIVOT_COLUMNS:
         raise ValueError(f"more than {MAX_PIVOT_COLUMNS} issuing countries; too many columns for a cross-tab")
+    if not origins:
+        return recent.select(F.lit("").alias("start")).limit(0)
     daily = recent.groupBy(F.to_date("start").alias("day")).pivot("origin", origins).agg(F.count(F.lit(1)))
     cells = [
         F.when(F.col(f"`{o}`") > 0, count_to_text(F.col(f"`{o}`"))).otherwise(F.lit("")).alias(o)
@@ -173,9 +178,12 @@ def period_summary(spark: SparkSession, tables_dir: str, params: ReportParams =
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def summary_document_row(summary: DataFrame, params: ReportParams, keys=()) -> DataFrame:
+def summary_document_row(summary: DataFrame, params: ReportParams, keys=(), clock: str | None = None) -> DataFrame:
     """Nest summary rows as period -> key -> count, plus ``last_updated``.
 
+    ``last_updated`` is ``params.as_of``, or with ``clock`` the value of that
+    column, one of ``keys`` (each run of a backfill has its own clock).
+
     A key in several dimensions keeps the value of the highest-ranked one
     (schema over origin over total).  The input holds one row per key, so the
     final one-row collect is bounded by the number of issuer codes and kinds.
@@ -195,7 +203,7 @@ def summary_document_row(summary: DataFrame, params: ReportParams, keys=()) -> D
     return maps.select(
         *keys,
         *[F.coalesce(F.col(p), empty).alias(p) for p in PERIODS],
-        F.date_format(ts_lit(params.as_of), ISO_MICROS).alias("last_updated"),
+        F.date_format(F.col(clock) if clock else ts_lit(params.as_of), ISO_MICROS).alias("last_updated"),
     )
 
 
