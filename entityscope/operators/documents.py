@@ -31,7 +31,13 @@ def parse_store(store: DataFrame, properties: dict[str, str] | None = None, keep
     and null fields; callers filter on it.
     """
     properties = properties or {}
-    parsed = store.select(*keep, F.col("entity").alias("_text"), J.parse_document(F.col("entity")).alias("_doc"))
+    # The parse is the row's one costly step.  Producing it from a generator
+    # keeps Catalyst from inlining it into each pushed-down filter and
+    # projection that reads a field, so every document is parsed exactly once.
+    parsed = store.select(
+        *keep,
+        F.inline(F.array(F.struct(F.col("entity").alias("_text"), J.parse_document(F.col("entity")).alias("_doc")))),
+    )
     doc = F.col("_doc")
     fields = [
         J.is_object(F.col("_text"), doc).alias("is_object"),

@@ -67,14 +67,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives as fewer splits than the session has cores.
+
+    Parsing JSON documents is the costly per-row step.  A store kept as a few
+    large files with one row group each is read by a few tasks only; spreading
+    those rows over every core before parsing costs one shuffle of the raw
+    text.  A store already read as many splits, as any large one is, is left
+    as it is and never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The entity store: ``id, dataset, entity, first_seen, last_seen``."""
-    return read_table(spark, tables_dir, "entity_store")
+    return spread(read_table(spark, tables_dir, "entity_store"))
 
 
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store's change feed, as delivered (redeliveries included)."""
-    return read_table(spark, tables_dir, "store_changes")
+    return spread(read_table(spark, tables_dir, "store_changes"))
 
 
 def read_authority_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
