@@ -180,9 +180,14 @@ def in_force_daily_series(spark: SparkSession, tables_dir: str, params: ReportPa
         .otherwise(F.date_add(F.to_date("end"), 1))
         .alias("hi"),
     ).where(F.col("hi").isNull() | (F.col("hi") > F.col("lo")))
-    events = spans.select("entity_id", F.col("lo").alias("day"), F.lit(1).alias("delta")).unionByName(
-        spans.where(F.col("hi").isNotNull()).select("entity_id", F.col("hi").alias("day"), F.lit(-1).alias("delta"))
-    ).withColumn("day", F.greatest(F.col("day"), first_day)).where(F.col("day") <= last_day)
+    # Both events of a span come out of the one row, so the facts are computed once.
+    pair = F.array(
+        F.struct(F.col("lo").alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.col("hi").alias("day"), F.lit(-1).alias("delta")),
+    )
+    events = spans.select("entity_id", F.inline(pair)).where(F.col("day").isNotNull()).withColumn(
+        "day", F.greatest(F.col("day"), first_day)
+    ).where(F.col("day") <= last_day)
 
     per_target_day = events.groupBy("entity_id", "day").agg(F.sum("delta").alias("delta"))
     running = Window.partitionBy("entity_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
