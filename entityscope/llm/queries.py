@@ -14,6 +14,7 @@ from entityscope.llm.frequent_lines import drop_frequent_lines
 from entityscope.llm.language_id import held_out, language_of, language_samples
 from entityscope.llm.main_text import extract_main_text
 from entityscope.llm.near_duplicates import near_duplicates
+from entityscope.llm.repeated_bytes import repeated_spans
 from entityscope.llm.source_mix import mix_sources
 from entityscope.llm.token_counts import token_counts
 from entityscope.llm.token_table import read_token_table, with_checksums, write_token_table
@@ -70,6 +71,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur elsewhere too."""
+    found = repeated_spans(read_corpus(spark, tables_dir, "documents"), length=400)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["upto"] - s["from"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, compression ratios and the verdict for each document."""
     return quality_verdicts(read_corpus(spark, tables_dir, "documents"))
