@@ -3,9 +3,12 @@
 Documents with equal shingle sets are one node from the start.  In each bucket
 every node is paired with one hub only, the member that shares most buckets,
 which in a group of edited copies is the text they come from.  Pairs are
-confirmed on the full sets.  Where a bucket still holds several components, the
-members outside the hub's are paired with those of other components, so that no
-link is lost and a group of thousands never becomes all of its pairs.
+compared on the full sets.  That leaves members that are not linked with their
+hub but may be with each other.  What two of them share lies in the hub or
+outside it; the first part is at most what either shares with the hub, the
+second at most what either has outside the hub that other members have too.
+Only pairs that could still be similar enough by this bound are compared, so no
+link is lost, and a group of thousands does not become all of its pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from entityscope.llm.common import stored, text_key
 from entityscope.llm.components import connected_components
-from entityscope.llm.shingles import BANDS, band_keys, mix, shingle_sets, similar
+from entityscope.llm.shingles import BANDS, band_keys, mix, only_first, shingle_sets
 
 SET = ["d1", "d2"]
 NO_ID = 1 << 62  # nodes from here on stand for texts without a doc_id
@@ -43,21 +46,42 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text_key", "text").mapInArrow(sign, "doc_id long, text_key long, n_shingles long, d1 long, d2 long, keys array<long>")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose full sets are similar enough."""
+def compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``a, b, n, n_b, shared, outside``: the sizes of both full sets, of what they share, and hashes of what only ``a`` has."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 left, right = part["text_a"].to_pylist(), part["text_b"].to_pylist()
                 distinct = list(dict.fromkeys(left + right))
                 sets = dict(zip(distinct, shingle_sets(distinct, size)))
-                yield part.select(["a", "b"]).filter(pa.array([similar(sets[x], sets[y], percent) for x, y in zip(left, right)]))
+                outside = [only_first(sets[x], sets[y]) for x, y in zip(left, right)]
+                n, n_b = (np.array([len(sets[x]) for x in side]) for side in (left, right))
+                shared = n - np.array([len(x) for x in outside])
+                lists = pa.array([x.astype(np.uint32).view(np.int32) for x in outside], pa.list_(pa.int32()))
+                yield pa.record_batch([part["a"], part["b"], pa.array(n), pa.array(n_b), pa.array(shared), lists], ["a", "b", "n", "n_b", "shared", "outside"])
 
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    schema = "a long, b long, n long, n_b long, shared long, outside array<int>"
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, schema)
+
+
+def open_pairs(stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of members of one star in different components that may be linked all the same."""
+    common = stars.select("b", F.explode("outside").alias("x")).groupBy("b", "x").count().where("count > 1").select("b", "x")
+    in_others = stars.select("a", "b", F.explode("outside").alias("x")).join(stored(common, "outside"), ["b", "x"]).groupBy("a", "b").count()
+    of_hub = components.select(F.col("node").alias("b"), F.col("component").alias("main"))
+    members = stars.select("a", "b", "n", "shared").join(in_others, ["a", "b"], "left").join(components.withColumnRenamed("node", "a"), "a", "left").join(of_hub, "b", "left")
+    members = stored(
+        members.select("a", "b", "n", "shared", F.coalesce("count", F.lit(0)).alias("more"), F.coalesce("component", "a").alias("component"), F.coalesce("main", "b").alias("main")),
+        "members",
+    )
+    apart = members.where("component != main").select("b", *(F.col(c).alias(f"u_{c}") for c in ("a", "n", "shared", "more", "component")))
+    possible = f"(100 + {percent}) * (least(shared, u_shared) + least(more, u_more)) >= {percent} * (n + u_n)"
+    rest = apart.join(members, "b").where("component != u_component and (component = main or a < u_a)").where(possible)
+    return rest.select(F.col("u_a").alias("a"), F.col("a").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -73,36 +97,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     signed = stored(signatures(docs, size), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    nodes = signed.where("n_shingles > 0").groupBy(*SET).agg(first, F.min(F.struct("n_shingles", "keys")).alias("s"))
+    nodes = signed.where("n_shingles > 0").groupBy(*SET).agg(first, F.min("keys").alias("keys"))
     node = F.coalesce("first.doc_id", F.col("d1").bitwiseAND(NO_ID - 1) + NO_ID).alias("node")
-    members = nodes.select(node, F.col("s.n_shingles").alias("n"), F.explode("s.keys").alias("key"))
-    sizes = members.groupBy("key").count().where("count > 1")
+    members = nodes.select(node, F.explode("keys").alias("key"))
+    sizes = stored(members.groupBy("key").count().where("count > 1"), "bucket-sizes")
     shared = stored(members.join(sizes, "key"), "buckets")
 
     rank = shared.groupBy("node").agg(F.struct(F.sum("count").alias("sum"), F.col("node")).alias("rank"))
     hubs = shared.join(rank, "node").groupBy("key").agg(F.max("rank").alias("rank")).select("key", F.col("rank.node").alias("hub"))
-    hubs = hubs.join(shared.select("key", F.col("node").alias("hub"), F.col("n").alias("hub_n")), ["key", "hub"])
-    near_size = f"100 * least(n, hub_n) >= {percent} * greatest(n, hub_n)"
-    stars = shared.join(hubs, "key").where("node != hub").where(near_size)
-    pairs = stored(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "pairs")
+    hubs = stored(hubs, "hubs")
+    pairs = stored(shared.join(hubs, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "pairs")
 
     holders = nodes.select(F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"), node).join(shared.select("node").distinct(), "node", "left_semi")
     held = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
     texts = stored(held.groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
-    links = stored(confirmed(pairs, texts, size, percent), "links")
-
-    found = connected_components(links)
-    grouped = shared.join(found, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-    split = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    mixed = stored(grouped.join(split, "key", "left_semi"), "unresolved")
-    main = mixed.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"]).select("key", F.col("component").alias("main"))
-    outside = mixed.join(main, "key").where("component != main").select("key", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("other"), "main")
-    rest = outside.join(mixed, "key").where("component != other and (component = main or node < hub)").where(near_size)
-    more = rest.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    more = more.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-    late = stored(confirmed(more, texts, size, percent), "links")
-    joined = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)
-    components = connected_components(joined) if not late.isEmpty() else found
+    similar = f"100 * shared >= {percent} * (n + n_b - shared)"
+    stars = stored(compared(pairs, texts, size), "stars")
+    found = connected_components(stars.where(similar))
+    late = stored(compared(open_pairs(stars, found, percent), texts, size).where(similar).select("a", "b"), "links")
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
     of_set = nodes.select(*SET, node).join(components, "node", "left").select(*SET, F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("component") < NO_ID, F.col("component"))

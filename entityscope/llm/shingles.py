@@ -61,11 +61,8 @@ def band_keys(codes: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether the Jaccard similarity of two sorted sets is at least ``percent`` hundredths."""
-    if min(len(a), len(b)) * 100 < percent * max(len(a), len(b)):
-        return False
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= percent * (len(both) - shared)
+def only_first(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The members of one sorted set that another lacks."""
+    if not len(b):
+        return a
+    return a[b[np.minimum(np.searchsorted(b, a), len(b) - 1)] != a]
