@@ -4,10 +4,12 @@ Every string of ``length`` bytes is filed under its anchor: the place in it
 whose next ``SEED`` bytes have the least hash.  Equal strings have equal
 anchors, neighbouring strings mostly share one, and so a text is described by
 about one row for each 140 bytes.  Rows whose seed occurs once are done with.
-Where the whole stretch around an anchor occurs again, all its strings do.  The
-few stretches that agree in part only, at the edges of repeated passages, are
-settled string by string.  Each step counts hashes, which combine before they
-are shuffled, however many documents share a passage.
+Where the whole stretch around an anchor occurs again, all its strings do.
+Stretches that agree in part only, at the edges of repeated passages, are cut
+into shorter ones and compared again, down to single strings; a piece is dropped
+as soon as the bytes that all its strings have in common occur once.  Each step
+counts hashes, which combine before they are shuffled, however many documents
+share a passage.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from entityscope.llm.shingles import mix
 SEED = 128
 BASE = 0x9E3779B97F4A7C15 | 1
 BYTE_CODES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
-ANCHOR = ["seed", "stretch"]
+WIDTHS = 16, 1  # strings in a piece, from step to step
+PLACE = ["first", "last", "anchor"]
+KIND = ["common", "whole"]
 DOC = "doc struct<id: long, key: long>"
 
 
@@ -61,9 +65,9 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """``first, last, seed, stretch`` for each anchor: its strings start from ``first`` to ``last``."""
+    """``first, last, anchor, common, whole``: strings start from ``first`` to ``last`` and have the seed in common."""
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     hashes = Hashes(data)
     at = np.arange(len(data) - SEED + 1)
     seeds = hashes.of(at, at + SEED)
@@ -73,47 +77,65 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(anchors)) - 1
     anchors = anchors[first]
     whole = hashes.of(first, last + length)
-    return first, last, seeds[anchors], mix(whole + (anchors - first).astype(np.uint64) * np.uint64(BASE) + (last - first).astype(np.uint64))
+    return first, last, anchors, seeds[anchors], mix(whole + (anchors - first).astype(np.uint64) * np.uint64(BASE) + (last - first).astype(np.uint64))
+
+
+def pieces(data: bytes, places: list[dict], length: int, width: int) -> tuple[np.ndarray, ...]:
+    """The given stretches in pieces of ``width`` strings, which start at multiples of it from the anchor."""
+    hashes = Hashes(data)
+    steps = [np.arange((p["first"] - p["anchor"]) // width, (p["last"] - p["anchor"]) // width + 1) for p in places]
+    sizes = [len(x) for x in steps]
+    anchors = np.repeat([p["anchor"] for p in places], sizes)
+    above = np.repeat(np.array([p["common"] for p in places], np.int64).view(np.uint64), sizes)
+    start = anchors + np.concatenate(steps) * width
+    first = np.maximum(start, np.repeat([p["first"] for p in places], sizes))  # each string is in one piece only
+    last = np.minimum(start + width - 1, np.repeat([p["last"] for p in places], sizes))
+    common = mix(hashes.of(start + width - 1, start + length) + above * np.uint64(BASE))
+    return first, last, anchors, common, mix(hashes.of(first, last + length) + (first - start).astype(np.uint64) * np.uint64(BASE) + (last - start).astype(np.uint64))
+
+
+def batch_of(docs: pa.Array, columns: list[tuple[np.ndarray, ...]], known: list[np.ndarray] | None = None) -> pa.RecordBatch:
+    """Rows for each document; those ``known`` to be repeated have no hashes."""
+    owner = pa.array(np.repeat(np.arange(len(columns)), [len(c[0]) for c in columns]))
+    first, last, anchor, common, whole = (np.concatenate(c) for c in zip(*columns))
+    mask = np.concatenate(known) if known else None
+    hashes = [pa.array(x.view(np.int64), mask=mask) for x in (common, whole)]
+    return pa.record_batch([docs.take(owner), pa.array(first), pa.array(last), pa.array(anchor), *hashes], ["doc", *PLACE, *KIND])
+
+
+ROWS = f"{DOC}, first long, last long, anchor long, common long, whole long"
 
 
 def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """``doc, first, last, seed, stretch``: stretches of each text once; starts of strings repeated in it have no seed."""
+    """``doc, first, last, anchor, common, whole``: stretches of each text once; starts of strings repeated in it have no hashes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                owner, columns = [], []
-                for i, text in enumerate(part["text"].to_pylist()):
-                    first, last, seed, stretch = stretches((text or "").encode(), length)
-                    _, index, inverse, counts = np.unique(seed ^ mix(stretch), return_index=True, return_inverse=True, return_counts=True)
+                columns, known = [], []
+                for text in part["text"].to_pylist():
+                    rows = stretches(text.encode(), length)
+                    _, index, inverse, counts = np.unique(rows[3] ^ mix(rows[4]), return_index=True, return_inverse=True, return_counts=True)
                     twice = counts[inverse] > 1
                     opens, closes = twice & ~np.append(False, twice[:-1]), twice & ~np.append(twice[1:], False)
-                    none = np.ones(opens.sum(), bool)
-                    columns.append((np.append(first[index], first[opens]), np.append(last[index], last[closes]), np.append(seed[index], seed[opens]), np.append(stretch[index], stretch[opens]), np.append(np.zeros(len(index), bool), none)))
-                    owner.append(np.full(len(index) + len(none), i))
-                first, last, seed, stretch, local = (np.concatenate(c) for c in zip(*columns))
-                yield pa.record_batch(
-                    [part["doc"].take(pa.array(np.concatenate(owner))), pa.array(first), pa.array(last), pa.array(seed.view(np.int64), mask=local), pa.array(stretch.view(np.int64))],
-                    ["doc", "first", "last", *ANCHOR],
-                )
+                    columns.append(tuple(np.append(x[index], x[closes if k == 1 else opens]) for k, x in enumerate(rows)))
+                    known.append(np.arange(len(columns[-1][0])) >= len(index))
+                yield batch_of(part["doc"], columns, known)
 
-    return docs.mapInArrow(describe, f"{DOC}, first long, last long, seed long, stretch long")
+    return docs.mapInArrow(describe, ROWS)
 
 
-def string_rows(edges: DataFrame, length: int) -> DataFrame:
-    """``doc, seed, start, string``: the hash of every string of the given stretches."""
+def piece_rows(edges: DataFrame, length: int, width: int) -> DataFrame:
+    """The same columns for the pieces of the given ``places`` of each text."""
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist())):
-                starts = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places])
-                seeds = np.repeat(np.array([p["seed"] for p in places], np.int64), [p["last"] - p["first"] + 1 for p in places])
-                strings = Hashes(text.encode()).of(starts, starts + length).view(np.int64)
-                docs = batch["doc"].take(pa.array(np.full(len(starts), i)))
-                yield pa.record_batch([docs, pa.array(seeds), pa.array(starts), pa.array(strings)], ["doc", "seed", "start", "string"])
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                yield batch_of(part["doc"], [pieces(t.encode(), p, length, width) for t, p in zip(part["text"].to_pylist(), part["places"].to_pylist())])
 
-    return edges.mapInArrow(spell, f"{DOC}, seed long, start long, string long")
+    return edges.mapInArrow(cut, ROWS)
 
 
 def without_repeats(found: DataFrame, length: int) -> DataFrame:
@@ -150,24 +172,25 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("key")).alias("doc"), text.alias("text"))
-    anchors = stored(anchor_rows(docs, length), "anchors")
-    within = anchors.where("seed is null").select("doc", "first", "last")
-    again = stored(anchors.where("seed is not null").groupBy("seed").count().where("count > 1").select("seed"), "seeds")
-    live = stored(anchors.join(again, "seed", "left_semi"), "live-anchors")
-    one = F.struct("doc", "first", "last").alias("one")
-    kinds = stored(live.groupBy(*ANCHOR).agg(F.count("*").alias("n"), F.min(one).alias("one")), "stretches")
-    whole = live.join(kinds.where("n > 1").select(*ANCHOR), ANCHOR, "left_semi").select("doc", "first", "last")
-
-    partly = kinds.groupBy("seed").count().where("count > 1").select("seed")
-    edges = kinds.join(partly, "seed", "left_semi").select("one.*", "seed")
-    holders = live.select("doc").union(within.select("doc")).distinct()
-    texts = stored(docs.join(holders, "doc", "left_semi").dropDuplicates(["doc"]), "holders")
-    places = edges.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "seed")).alias("places"))
-    strings = stored(string_rows(texts.join(places, "doc"), length), "strings")
-    common = strings.groupBy("seed", "string").count().where("count > 1").select("seed", "string")
-    single = strings.join(common, ["seed", "string"], "left_semi").select("doc", F.col("start").alias("first"), F.col("start").alias("last"))
-
-    found = within.union(whole).union(single).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    rows = stored(anchor_rows(docs, length), "anchors")
+    found, texts = rows.where("common is null").select("doc", "first", "last"), None
+    rows = rows.where("common is not null")
+    for width in (*WIDTHS, None):
+        again = stored(rows.groupBy("common").count().where("count > 1").select("common"), "common")
+        live = stored(rows.join(again, "common", "left_semi"), "live")
+        if texts is None:
+            holders = live.select("doc").union(found.select("doc")).distinct()
+            texts = stored(docs.join(holders, "doc", "left_semi").dropDuplicates(["doc"]), "holders")
+        kinds = stored(live.groupBy(*KIND).agg(F.count("*").alias("n"), F.min(F.struct("doc", *PLACE)).alias("one")), "kinds")
+        repeated = stored(kinds.where("n > 1").select(*KIND), "repeated")
+        found = found.union(live.join(repeated, KIND, "left_semi").select("doc", "first", "last"))
+        if width:
+            partly = stored(kinds.groupBy("common").count().where("count > 1").select("common"), "partly")
+            edges = kinds.join(partly, "common", "left_semi").select("one.*", "common")
+            places = edges.groupBy("doc").agg(F.collect_list(F.struct(*PLACE, "common")).alias("places"))
+            rows = stored(piece_rows(texts.join(places, "doc"), length, width), "pieces")
+
+    found = found.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
     cut = without_repeats(texts.join(found, "doc"), length)
     plain = docs.select("doc", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
     none = F.expr("cast(array() as array<struct<from: long, upto: long>>)")
