@@ -5,10 +5,10 @@ every node is paired with one hub only, the member that shares most buckets,
 which in a group of edited copies is the text they come from.  Pairs are
 compared on the full sets.  That leaves members that are not linked with their
 hub but may be with each other.  What two of them share lies in the hub or
-outside it; the first part is at most what either shares with the hub, the
-second at most what either has outside the hub that other members have too.
-Only pairs that could still be similar enough by this bound are compared, so no
-link is lost, and a group of thousands does not become all of its pairs.
+outside it; the first part is at most what either shares with the hub, and the
+second is small, since edited copies differ from their hub in few places.  Only
+pairs that could still be similar enough by this bound are compared, so no link
+is lost, and a group of thousands does not become all of its pairs.
 """
 
 from __future__ import annotations
@@ -59,27 +59,27 @@ def compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                 outside = [only_first(sets[x], sets[y]) for x, y in zip(left, right)]
                 n, n_b = (np.array([len(sets[x]) for x in side]) for side in (left, right))
                 shared = n - np.array([len(x) for x in outside])
-                lists = pa.array([x.astype(np.uint32).view(np.int32) for x in outside], pa.list_(pa.int32()))
+                lists = pa.array([x.view(np.int64) for x in outside], pa.list_(pa.int64()))
                 yield pa.record_batch([part["a"], part["b"], pa.array(n), pa.array(n_b), pa.array(shared), lists], ["a", "b", "n", "n_b", "shared", "outside"])
 
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    schema = "a long, b long, n long, n_b long, shared long, outside array<int>"
+    schema = "a long, b long, n long, n_b long, shared long, outside array<long>"
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, schema)
 
 
 def open_pairs(stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of members of one star in different components that may be linked all the same."""
     common = stars.select("b", F.explode("outside").alias("x")).groupBy("b", "x").count().where("count > 1").select("b", "x")
-    in_others = stars.select("a", "b", F.explode("outside").alias("x")).join(stored(common, "outside"), ["b", "x"]).groupBy("a", "b").count()
+    in_others = stars.select("a", "b", F.explode("outside").alias("x")).join(stored(common, "outside"), ["b", "x"]).groupBy("a", "b").agg(F.collect_set("x").alias("more"))
     of_hub = components.select(F.col("node").alias("b"), F.col("component").alias("main"))
     members = stars.select("a", "b", "n", "shared").join(in_others, ["a", "b"], "left").join(components.withColumnRenamed("node", "a"), "a", "left").join(of_hub, "b", "left")
     members = stored(
-        members.select("a", "b", "n", "shared", F.coalesce("count", F.lit(0)).alias("more"), F.coalesce("component", "a").alias("component"), F.coalesce("main", "b").alias("main")),
+        members.select("a", "b", "n", "shared", F.coalesce("more", F.expr("cast(array() as array<long>)")).alias("more"), F.coalesce("component", "a").alias("component"), F.coalesce("main", "b").alias("main")),
         "members",
     )
     apart = members.where("component != main").select("b", *(F.col(c).alias(f"u_{c}") for c in ("a", "n", "shared", "more", "component")))
-    possible = f"(100 + {percent}) * (least(shared, u_shared) + least(more, u_more)) >= {percent} * (n + u_n)"
+    possible = f"(100 + {percent}) * (least(shared, u_shared) + size(array_intersect(more, u_more))) >= {percent} * (n + u_n)"
     rest = apart.join(members, "b").where("component != u_component and (component = main or a < u_a)").where(possible)
     return rest.select(F.col("u_a").alias("a"), F.col("a").alias("b")).distinct()
 
