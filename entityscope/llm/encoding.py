@@ -93,8 +93,9 @@ class TextEncoder:
 
     def _words(self, text: str) -> list[str] | None:
         """The words, each with a leading line break if it starts a line; None if other blanks occur."""
-        n = len(text.split()) - 1
-        if n < 0 or text.count(" ") + text.count("\n") != n or len("".join(text.split())) + n != len(text):
+        plain = text.split()
+        n = len(plain) - 1
+        if n < 0 or text.count(" ") + text.count("\n") != n or len("".join(plain)) + n != len(text):
             return None
         return ("\n" + text.replace("\n", " \n")).split(" ")
 

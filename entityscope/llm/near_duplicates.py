@@ -25,7 +25,6 @@ from entityscope.llm.components import connected_components
 from entityscope.llm.shingles import BANDS, band_keys, mix, only_first, shingle_sets
 
 SET = ["d1", "d2"]
-NO_ID = 1 << 62  # nodes from here on stand for texts without a doc_id
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -98,7 +97,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = stored(signatures(docs, size), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
     nodes = signed.where("n_shingles > 0").groupBy(*SET).agg(first, F.min("keys").alias("keys"))
-    node = F.coalesce("first.doc_id", F.col("d1").bitwiseAND(NO_ID - 1) + NO_ID).alias("node")
+    node = F.col("d1").alias("node")
     members = nodes.select(node, F.explode("keys").alias("key"))
     sizes = stored(members.groupBy("key").count().where("count > 1"), "bucket-sizes")
     shared = stored(members.join(sizes, "key"), "buckets")
@@ -117,10 +116,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     late = stored(compared(open_pairs(stars, found, percent), texts, size).where(similar).select("a", "b"), "links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
-    of_set = nodes.select(*SET, node).join(components, "node", "left").select(*SET, F.coalesce("component", "node").alias("component"))
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("component") < NO_ID, F.col("component"))
+    of_set = nodes.select(*SET, F.col("first.doc_id").alias("first_id"), node).join(components, "node", "left")
+    of_set = stored(of_set.select(*SET, "first_id", F.coalesce("component", "node").alias("component")), "sets")
+    least = stored(of_set.groupBy("component").agg(F.min("first_id").alias("least")), "components")
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("least"))
     return (
-        signed.select("doc_id", "text_key", "n_shingles", *SET).join(of_set, SET, "left")
+        signed.select("doc_id", "text_key", "n_shingles", *SET).join(of_set.join(least, "component").select(*SET, "least"), SET, "left")
         .select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

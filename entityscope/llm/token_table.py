@@ -20,7 +20,7 @@ from entityscope.llm.encoding import encoder
 
 TABLE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 LAYOUT = {
-    "compression": "zstd",
+    "compression": "snappy",
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "false",
     "parquet.enable.dictionary#ids.list.element": "true",
