@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_ONLY = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?$"
-DATE_TIME = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}(:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+DATE_ONLY = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?\z"
+DATE_TIME = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}(:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 
 # Written forms of date values, by shape only (see date_form).
-FORM_YEAR = r"^[0-9]{4}$"
-FORM_MONTH = r"^[0-9]{4}-[0-9]{2}$"
-FORM_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-FORM_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
-FORM_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+FORM_YEAR = r"^[0-9]{4}\z"
+FORM_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
+FORM_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+FORM_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z"
+FORM_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -29,7 +29,7 @@ def change_problem(op: Column, row_id: Column, entity: Column, changed_at: Colum
         F.when(~lop.isin(UPSERT, DELETE) | lop.isNull(), "unknown_op")
         .when((lop == UPSERT) & (entity.isNull() | (entity == "")), "missing_document")
         .when((lop == UPSERT) & ~is_obj, "invalid_document")
-        .when((lop == UPSERT) & id_differs, "id_mismatch")
+        .when(id_differs, "id_mismatch")
         .when((lop == DELETE) & entity.isNotNull(), "unexpected_document")
         .when(received_at < changed_at, "time_order")
     )

@@ -14,7 +14,7 @@ problems as (
     case when lower(op) is null or lower(op) not in ('upsert', 'delete') then 'unknown_op'
          when lower(op) = 'upsert' and (entity is null or entity = '') then 'missing_document'
          when lower(op) = 'upsert' and not (json_valid(entity) and json_type(entity) = 'OBJECT') then 'invalid_document'
-         when lower(op) = 'upsert' and json_type(entity, '$.id') is not null and json_type(entity, '$.id') <> 'NULL'
+         when json_valid(entity) and json_type(entity, '$.id') is not null and json_type(entity, '$.id') <> 'NULL'
               and (json_type(entity, '$.id') <> 'VARCHAR' or json_extract_string(entity, '$.id') <> id) then 'id_mismatch'
          when lower(op) = 'delete' and entity is not null then 'unexpected_document'
          when received_at < changed_at then 'time_order' end as problem

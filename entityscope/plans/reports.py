@@ -27,9 +27,6 @@ from entityscope.params import DEFAULT_PARAMS, ReportParams, ts_lit
 from entityscope.plans.facts import joined_facts, scoped
 from entityscope.sources.tables import read_authority_codes, read_store
 
-# Most pivot columns a cross-tab may have; issuer codes and kinds stay far below.
-MAX_PIVOT_COLUMNS = 1000
-
 DETAIL_COLUMNS = ("name", "category_en", "category_de", "start", "end", "authority", "sourceurl")
 
 
@@ -58,7 +55,8 @@ def detail_rows(facts: DataFrame, codes: DataFrame, params: ReportParams) -> Dat
         F.col("authority_label").alias("authority"),
         markdown_link(first(F.col("sourceurl"))).alias("sourceurl"),
     )
-    return rows.distinct().orderBy(F.col("start").desc_nulls_last())
+    # The other columns break ties, so that the rows of one busy day can be split over tasks.
+    return rows.distinct().orderBy(F.col("start").desc_nulls_last(), *(c for c in rows.columns if c != "start"))
 
 
 def detail_table(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
@@ -141,9 +139,7 @@ def by_origin_rows(facts: DataFrame, params: ReportParams) -> DataFrame:
     carry an icon, so the result has no rows.
     """
     recent = recent_facts(facts, params).where(F.col("origin").isNotNull())
-    origins = [r[0] for r in recent.select("origin").distinct().orderBy("origin").limit(MAX_PIVOT_COLUMNS + 1).collect()]
-    if len(origins) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} issuing countries; too many columns for a cross-tab")
+    origins = [r[0] for r in recent.select("origin").distinct().orderBy("origin").collect()]
     if not origins:
         return recent.select(F.lit("").alias("start")).limit(0)
     daily = recent.groupBy(F.to_date("start").alias("day")).pivot("origin", origins).agg(F.count(F.lit(1)))

@@ -133,3 +133,15 @@ def test_labels(spark):
     assert one(spark, origin_icon(F.col("v"), "https://example.org"), "us") == ":us:"
     assert one(spark, bucket_category(F.col("v"), ("Person", "Company")), None) == "Other"
     assert one(spark, bucket_category(F.col("v"), ("Person", "Company")), "Vessel") == "Other"
+
+
+def test_documents_with_trailing_text_or_repeated_keys_are_no_objects(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} trailing', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1,"a":2}', "[1]", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("i", J.is_object(F.col("t"), J.parse_document(F.col("t"))).alias("ok")).orderBy("i").collect()
+    assert [r["ok"] for r in found] == [True, True] + [False] * 7
+
+
+def test_dates_with_a_trailing_line_break_do_not_parse(spark):
+    row = spark.createDataFrame([("2014-03-01\n",)], "t string").select(parse_timestamp(F.col("t")), date_form(F.col("t"))).first()
+    assert tuple(row) == (None, "other")
