@@ -17,6 +17,7 @@ from entityscope.llm.fm_index import FMIndex
 # Letters a-z, digits and all bytes past ASCII make words; A-Z are lower-cased.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 BLOCK_BYTES = 32 << 20
+DOCS_AN_INDEX = 1500  # bounds the memory of a task
 PASSAGES = "struct<n_words: long, spans: array<struct<from: long, upto: long>>, items: array<string>>"
 
 
@@ -102,7 +103,8 @@ def searcher(block: tuple[tuple[str | None, str], ...], window: int):
 
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         for texts, before in batches:
-            new = phrases_of(block, window).find(texts.tolist())
+            parts = (texts[i : i + DOCS_AN_INDEX].tolist() for i in range(0, len(texts), DOCS_AN_INDEX))
+            new = [found for part in parts for found in phrases_of(block, window).find(part)]
             old = [([], []) if s is None else ([(x["from"], x["upto"]) for x in s], list(i)) for s, i in zip(before["spans"], before["items"])]
             yield pd.DataFrame({
                 "n_words": [x[0] for x in new],

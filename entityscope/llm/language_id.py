@@ -22,6 +22,7 @@ UNKNOWN = "und"
 LETTERS_KEPT = 95  # distinct letters told apart; the rest count as one
 STRETCH = 512  # letters parsed as one run; a longer text is the sum of its stretches
 LANES = 8192
+TEXTS_A_TIME = 1500
 
 
 def letters(text: str) -> np.ndarray:
@@ -167,6 +168,7 @@ def language_of(text: str, samples: dict[str, str]) -> Column:
 
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame(parser(given).predict(batch.tolist()), columns=["lang", "score"])
+            parts = (batch[i : i + TEXTS_A_TIME].tolist() for i in range(0, len(batch), TEXTS_A_TIME))
+            yield pd.DataFrame([found for part in parts for found in parser(given).predict(part)], columns=["lang", "score"])
 
     return F.pandas_udf(predict, "lang string, score double")(text)
