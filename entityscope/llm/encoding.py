@@ -11,9 +11,9 @@ from itertools import repeat
 
 import numpy as np
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 WORDS_A_PIECE = 64  # the library is slower on longer texts
-CHARS_A_BATCH = 400_000
+CHARS_A_BATCH = 200_000
 
 
 def tokenizer_digest(path: str) -> str:

@@ -88,7 +88,7 @@ class CrossParser:
         for run in runs:
             table = suffix_automaton(self.symbol[np.minimum(run[:size], 0xFFFF)].tolist(), width)
             ends = table < 0  # the phrase ends before this symbol, which starts the next one
-            after = np.where(ends, np.maximum(table[0], 0), table).astype(np.int64) * width * 2 + ends
+            after = (np.where(ends, np.maximum(table[0], 0), table) * (width * 2) + ends).astype(np.int32)
             after[:, -1] = np.arange(len(table)) * width * 2
             self.tables.append(after.ravel())
         self.end = width - 1

@@ -24,7 +24,7 @@ LAYOUT = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "false",
     "parquet.enable.dictionary#ids.list.element": "true",
-    "parquet.block.size": str(64 << 20),
+    "parquet.block.size": str(16 << 20),
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
 }
@@ -46,8 +46,8 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], np.int32)
         for batch in batches:
-            for i in range(0, len(batch), 512):
-                part = batch.slice(i, 512)
+            for i in range(0, len(batch), 128):
+                part = batch.slice(i, 128)
                 lists = [x for ids in encoder(tokenizer_path).encode(part["text"].to_pylist()) for x in (ids, end)]
                 lengths = np.array([len(x) + 1 for x in lists[::2]], np.int64)
                 ends = np.cumsum(lengths)
