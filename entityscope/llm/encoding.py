@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import os
@@ -11,7 +10,9 @@ from itertools import repeat
 
 import numpy as np
 
-CACHED_WORDS = 250_000
+from entityscope.llm.worker_memory import held
+
+CACHED_WORDS = 500_000
 WORDS_A_PIECE = 64  # the library is slower on longer texts
 CHARS_A_BATCH = 200_000
 
@@ -26,10 +27,12 @@ class WordPool:
     """Ids of words seen so far in one flat array; emptied when it is full.
 
     A word is kept as it stands after a space, or with a leading line break.
+    ``opens`` tells for each id whether its token begins with a space or is a
+    line break, which only the first token of such a word does.
     """
 
-    def __init__(self, encode, line_break: int):
-        self.encode, self.line_break = encode, line_break
+    def __init__(self, encode, opens: np.ndarray):
+        self.encode, self.opens = encode, opens
         self.clear()
 
     def clear(self) -> None:
@@ -38,20 +41,17 @@ class WordPool:
         self.ends = np.zeros(CACHED_WORDS + 1, np.int64)
 
     def add(self, words: list[str]) -> None:
-        """Encode new words, each after a line break, which is always a token of its own."""
-        spelt = [w if w[0] == "\n" else "\n " + w for w in words]
+        """Encode new words, many in one piece, and cut the ids where a word begins."""
+        spelt = [w if w[0] == "\n" else " " + w for w in words]
         pieces = ["".join(spelt[i : i + WORDS_A_PIECE]) for i in range(0, len(spelt), WORDS_A_PIECE)]
         ids = np.concatenate([np.array(x, np.int32) for x in self.encode(pieces)])
-        breaks = np.flatnonzero(ids == self.line_break)
-        lengths = np.diff(np.append(breaks, len(ids)))
-        after_space = np.fromiter((w[0] != "\n" for w in words), bool, len(words))
-        ids = np.delete(ids, breaks[after_space])
         n = len(self.index)
-        ends = self.ends[n] + np.cumsum(lengths - after_space)
-        if ends[-1] > len(self.ids):
+        first = self.ends[n]
+        upto = first + len(ids)
+        if upto > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), len(ids)), np.int32)])
-        self.ids[self.ends[n] : ends[-1]] = ids
-        self.ends[n + 1 : n + 1 + len(words)] = ends
+        self.ids[first:upto] = ids
+        self.ends[n + 1 : n + 1 + len(words)] = first + np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
         self.index.update(zip(words, range(n, n + len(words))))
 
     def look_up(self, words: list[str]) -> np.ndarray:
@@ -86,7 +86,15 @@ class TextEncoder:
         split = rules["pre_tokenizer"] or {}
         by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
         plain = not rules["normalizer"] and not any(" " in t["content"] or "\n" in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"])
-        self.pool = WordPool(self._whole, self._whole(["\n"])[0][0]) if by_word and plain else None
+        self.pool = WordPool(self._whole, self._opening()) if by_word and plain else None
+
+    def _opening(self) -> np.ndarray:
+        """For each id, whether its token begins with a space or is a line break."""
+        space, line_break = (self.tokenizer.id_to_token(self._whole([c])[0][0]) for c in " \n")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        opens[[i for token, i in vocabulary.items() if token[0] == space or token == line_break]] = True
+        return opens
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -128,7 +136,6 @@ class TextEncoder:
         return [len(ids) for ids in self.encode(texts)]
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder for each Python worker and tokenizer."""
-    return TextEncoder(path)
+    """The encoder of this Python worker."""
+    return held(TextEncoder, path)

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entityscope.llm.common import small_batches
 from entityscope.llm.encoding import encoder
 
 TABLE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
@@ -57,7 +58,8 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 shards = pa.array(np.full(len(part), shard, np.int32))
                 yield pa.record_batch([part["doc_id"], shards, pa.array(starts), pa.array(lengths), ids], ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
 
-    docs.mapInArrow(encode, TABLE_SCHEMA).write.options(**LAYOUT).parquet(path)
+    with small_batches(docs.sparkSession):
+        docs.mapInArrow(encode, TABLE_SCHEMA).write.options(**LAYOUT).parquet(path)
 
 
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
