@@ -1,6 +1,7 @@
 """Column functions on small rows built in the test, odd cases included."""
 
 import datetime as dt
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,20 @@ def test_documents_with_trailing_text_or_repeated_keys_are_no_objects(spark):
 def test_dates_with_a_trailing_line_break_do_not_parse(spark):
     row = spark.createDataFrame([("2014-03-01\n",)], "t string").select(parse_timestamp(F.col("t")), date_form(F.col("t"))).first()
     assert tuple(row) == (None, "other")
+
+
+@pytest.mark.parametrize(
+    "caption, expected",
+    [
+        ("қазақ ұлттық ӘУЕ", "Kazak Ulttyk Aue"),
+        ("ѝ", "I"),
+        ("Йод Ёлка", "Jod Elka"),
+        ("ǿ Ǽ", "Ø Æ"),
+        ("Άλφα", "Άλφα"),
+        ("ガス", "ガス"),
+        ("Ångström", "Angstrom"),
+    ],
+)
+def test_composed_and_decomposed_names_agree(spark, caption, expected):
+    for form in ("NFC", "NFD"):
+        assert one(spark, clean_name(F.col("v")), unicodedata.normalize(form, caption)) == expected
