@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from entityscope.llm.common import stored
 from entityscope.llm.fm_index import FMIndex
+from entityscope.llm.worker_memory import held
 
 # Letters a-z, digits and all bytes past ASCII make words; A-Z are lower-cased.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -82,11 +82,6 @@ class Phrases:
         return [(int(n), s, sorted(x)) for n, s, x in zip(lengths, spans, names)]
 
 
-@functools.lru_cache(maxsize=1)
-def phrases_of(items: tuple[tuple[str | None, str], ...], window: int) -> Phrases:
-    return Phrases(items, window)
-
-
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans without overlaps; spans that touch become one."""
     out: list[tuple[int, int]] = []
@@ -104,7 +99,7 @@ def searcher(block: tuple[tuple[str | None, str], ...], window: int):
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         for texts, before in batches:
             parts = (texts[i : i + DOCS_AN_INDEX].tolist() for i in range(0, len(texts), DOCS_AN_INDEX))
-            new = [found for part in parts for found in phrases_of(block, window).find(part)]
+            new = [found for part in parts for found in held(Phrases, block, window).find(part)]
             old = [([], []) if s is None else ([(x["from"], x["upto"]) for x in s], list(i)) for s, i in zip(before["spans"], before["items"])]
             yield pd.DataFrame({
                 "n_words": [x[0] for x in new],

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entityscope.llm.worker_memory import held
+
 UNKNOWN = "und"
 LETTERS_KEPT = 95  # distinct letters told apart; the rest count as one
 STRETCH = 512  # letters parsed as one run; a longer text is the sum of its stretches
@@ -147,9 +149,7 @@ def language_samples(docs: DataFrame, learn: Column, rows: int = 60, chars: int
     return {lang: " ".join(parts) for lang, parts in samples.items()}
 
 
-@functools.lru_cache(maxsize=2)
 def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    """One parser for each Python worker and set of samples."""
     return CrossParser(dict(samples))
 
 
@@ -169,6 +169,6 @@ def language_of(text: str, samples: dict[str, str]) -> Column:
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             parts = (batch[i : i + TEXTS_A_TIME].tolist() for i in range(0, len(batch), TEXTS_A_TIME))
-            yield pd.DataFrame([found for part in parts for found in parser(given).predict(part)], columns=["lang", "score"])
+            yield pd.DataFrame([found for part in parts for found in held(parser, given).predict(part)], columns=["lang", "score"])
 
     return F.pandas_udf(predict, "lang string, score double")(text)
