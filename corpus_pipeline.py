@@ -19,8 +19,17 @@ from entityscope.llm.source_mix import mix_sources
 from entityscope.llm.token_table import read_token_table, write_token_table
 
 
+BATCH_ROWS = 1500
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Sends whole texts to Python so many at a time; Spark's 10,000 would stand in an executor's memory several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any language (null or no letter) and fills in missing ``lang`` values."""
+    bound_batches(spark)
     found = language_of("text", language_samples(docs, F.lit(True)))
     rows = docs.select(F.struct("*").alias("row"), found.alias("found")).where(F.col("found.lang") != UNKNOWN)
     return rows.select(*(F.coalesce("row.lang", "found.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
@@ -28,11 +37,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the least id of each group that is 80% alike in five-word shingles."""
+    bound_batches(spark)
     return keep_once(docs, near_duplicates(docs, size=5, percent=80).where("kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold ten consecutive words of a benchmark item."""
+    bound_batches(spark)
     rows = docs.select("text", F.struct("*").alias("row"))
     return with_passages(rows, read_corpus(spark, sf_dir, "benchmark")).where(F.size("passages.spans") == 0).select("row.*")
 
