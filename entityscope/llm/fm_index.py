@@ -15,7 +15,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     rank[ends] = np.arange(ends.sum())
     span = 1
     while True:
-        key = rank * (n + 1 + len(ends))
+        key = rank * (int(rank.max()) + 2)  # symbols may be far larger than the number of suffixes
         key[:-span] += rank[span:] + 1
         order = np.argsort(key, kind="stable")
         ordered = key[order]

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from entityscope.llm.compression_quality import quality_verdicts
-from entityscope.llm.decontamination import with_passages
+from entityscope.llm.decontamination import Phrases, with_passages
 from entityscope.llm.language_id import language_of, language_samples
 from entityscope.llm.main_text import extract_main_text, main_text
 
@@ -51,6 +51,14 @@ def test_benchmark_passages(docs, spark, rows):
     assert Counter((r["doc_id"], r["n_words"], sum(b - a for a, b in r["spans"]), tuple(r["items"])) for r in found) == want
 
 
+def test_passage_in_one_short_text_against_a_large_vocabulary():
+    words = [f"w{i}" for i in range(5000)]
+    passage = [words[i] for i in (2, 4999, 3, 5, 6, 7, 8, 9, 10, 11)]
+    phrases = Phrases((("a", " ".join(words)), ("b", " ".join(passage))), 10)
+    assert phrases.find([" ".join(passage)]) == [(10, [(0, 10)], ["b"])]
+    assert phrases.find(["x " + " ".join(words[4000:4012])]) == [(13, [(1, 13)], ["a"])]
+
+
 def test_quality_counts(docs, no_docs, rows):
     want = Counter()
     for doc_id, text, *_ in rows:
