@@ -1,7 +1,8 @@
 """Language identification by cross-parsing.
 
 A text is cut greedily into the longest phrases that occur in a sample of a
-language; the language that needs the fewest phrases explains it best.  The
+language.  Naming a phrase takes longer the larger the sample is; the language
+in which the whole text is named in the least length explains it best.  The
 samples are held as suffix automata, which follow every substring of a sample
 from one start state, as dense tables, so that many stretches of text are
 parsed side by side with one table look-up for each character.
@@ -22,6 +23,7 @@ from entityscope.llm.worker_memory import held
 
 UNKNOWN = "und"
 LETTERS_KEPT = 95  # distinct letters told apart; the rest count as one
+LENGTH_COST = 1.0  # of naming how long a phrase is, in nats
 STRETCH = 512  # letters parsed as one run; a longer text is the sum of its stretches
 LANES = 8192
 TEXTS_A_TIME = 1500
@@ -78,17 +80,17 @@ class CrossParser:
     """Counts phrases of texts against a sample of each language."""
 
     def __init__(self, samples: dict[str, str]):
-        self.languages = sorted(samples)
+        self.languages = sorted(x for x, text in samples.items() if any(map(str.isalpha, text)))
         runs = [letters(samples[x]) for x in self.languages]
-        size = min(map(len, runs), default=0)  # equal samples, so that phrase counts compare
-        self.bits = np.log(max(size, 2))
         common = [c for c, _ in Counter(np.concatenate(runs).tolist()).most_common(LETTERS_KEPT)] if runs else []
         self.symbol = np.full(0x10000, len(common), np.int32)
         self.symbol[np.minimum(common, 0xFFFF).astype(int)] = np.arange(len(common))
         width = len(common) + 2  # one for other letters, one for the end of a text
+        # A phrase is named by its place in the sample, or by its letter where the sample lacks it, and by its length.
+        self.cost = np.log([len(run) + width for run in runs]) + LENGTH_COST
         self.tables = []
         for run in runs:
-            table = suffix_automaton(self.symbol[np.minimum(run[:size], 0xFFFF)].tolist(), width)
+            table = suffix_automaton(self.symbol[np.minimum(run, 0xFFFF)].tolist(), width)
             ends = table < 0  # the phrase ends before this symbol, which starts the next one
             after = (np.where(ends, np.maximum(table[0], 0), table) * (width * 2) + ends).astype(np.int32)
             after[:, -1] = np.arange(len(table)) * width * 2
@@ -116,13 +118,13 @@ class CrossParser:
         return counts
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        """The language with the fewest phrases, and its share of the probability that phrase counts stand for."""
+        """The language that names the text in the least length, and its share of the probability that these lengths stand for."""
         known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         out = [(UNKNOWN, 0.0)] * len(texts)
         if known:
-            counts = self.phrases([texts[i] for i in known])
-            weights = np.exp((counts.min(1, keepdims=True) - counts) * self.bits)
-            for i, k, share in zip(known, counts.argmin(1), 1 / weights.sum(1)):
+            lengths = self.phrases([texts[i] for i in known]) * self.cost
+            weights = np.exp(lengths.min(1, keepdims=True) - lengths)
+            for i, k, share in zip(known, lengths.argmin(1), 1 / weights.sum(1)):
                 out[i] = (self.languages[k], float(share))
         return out
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from entityscope.llm.compression_quality import quality_verdicts
 from entityscope.llm.decontamination import Phrases, with_passages
-from entityscope.llm.language_id import language_of, language_samples
+from entityscope.llm.language_id import CrossParser, language_of, language_samples
 from entityscope.llm.main_text import extract_main_text, main_text
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h2>Site</h2></header><nav><li>Menu</nav>
@@ -37,6 +37,16 @@ def test_language_on_held_out_rows(spark):
     assert docs.limit(0).select(language_of("text", {})).collect() == []
 
 
+def test_rare_language_leaves_the_others_right():
+    rng = random.Random(4)
+    syllables = {"bb": ["ka", "lo", "mi", "ter", "son"], "cc": ["sch", "ung", "lo", "ein", "ter"], "aa": ["qui", "zo", "vra"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+    samples = {"bb": text("bb", 900), "cc": text("cc", 900), "aa": text("aa", 4), "a0": "12 34"}
+    wanted = [lang for lang in ("bb", "cc") for _ in range(50)]
+    assert [lang for lang, _ in CrossParser(samples).predict([text(lang, 12) for lang in wanted])] == wanted
+    assert CrossParser({"a0": "12 34"}).predict(["some words"]) == [("und", 0.0)]
+
+
 def test_benchmark_passages(docs, spark, rows):
     taken = [r[1].split(" ")[5:40] for r in rows[:25] if len(r[1].split(" ")) > 50]
     items = [(i, " ".join(words).upper()) for i, words in enumerate(taken)] + [(90, "changed"), (91, None), (None, "x"), (90, "changed")]
