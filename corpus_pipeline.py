@@ -28,11 +28,15 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any language (null or no letter) and fills in missing ``lang`` values."""
+    """Drops documents whose text is null or has no letter, and fills in missing ``lang`` values.
+
+    Where no document has a ``lang`` to learn from, the values stay missing.
+    """
     bound_batches(spark)
     found = language_of("text", language_samples(docs, F.lit(True)))
-    rows = docs.select(F.struct("*").alias("row"), found.alias("found")).where(F.col("found.lang") != UNKNOWN)
-    return rows.select(*(F.coalesce("row.lang", "found.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("row"), found.alias("found"))
+    lang = F.coalesce("row.lang", F.nullif(F.col("found.lang"), F.lit(UNKNOWN)))
+    return rows.select(*(lang.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
