@@ -53,14 +53,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts the documents in the order of the source mix; those of small sources come more than once."""
-    rows = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("row")))
-    return rows.repartitionByRange("place").sortWithinPartitions("place").select("row.*")
+    """Adds ``place``, the order of the source mix; documents of small sources come more than once.
+
+    Files of a table are read in any order, so the place stays with each row.
+    """
+    rows = docs.drop("place").select("doc_id", "source", F.struct("*").alias("row"))
+    return mix_sources(rows).select("row.*", "place")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes token ids in the order of the documents and returns ``doc_id, start, n_tokens, ids``."""
+    """Writes token ids in the order of ``place`` and returns ``doc_id, start, n_tokens, ids``."""
     path = new_folder(spark, "token-table")
+    docs = docs.select("doc_id", "text", "place").repartitionByRange("place").sortWithinPartitions("place")
     write_token_table(docs, tokenizer_file("byte_bpe_50k.json"), path, by_id=False)
     return read_token_table(spark, path)
 
