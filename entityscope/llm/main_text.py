@@ -1,7 +1,8 @@
 """The main text of web pages, by text-to-tag ratios.
 
 A page is streamed through the standard library's parser into blocks of text.
-Menus, adverts and the like are marked by their elements and class names.  The
+Menus, adverts and the like are marked by their elements and class names; a
+marked class name does not count on an element around the article itself.  The
 ratio of characters to tags of each remaining block is smoothed along the page;
 blocks above a threshold show where the content lies, and the text of the
 element around them is the main text, short paragraphs included.
@@ -9,7 +10,9 @@ element around them is the main text, short paragraphs included.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,6 +29,7 @@ ASIDE_WORDS = frozenset(
     aside widget widgets menu menubar nav navbar navigation breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar related
     recommended share sharing social skip search contentinfo complementary""".split()
 )
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
     h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul""".split()
@@ -38,9 +42,10 @@ REGION_SHARE = 0.9
 
 
 class BlockParser(HTMLParser):
-    """Collects ``(text, tags, regions)`` for blocks outside marked elements.
+    """Collects ``(text, tags, regions)`` for blocks outside elements that never hold main text.
 
     ``regions`` are the numbers of the open region elements, outermost first.
+    ``marked`` has the numbers of those that class, id or role mark as asides.
     Inline tags, closed or not, only count; stray end tags are ignored.
     """
 
@@ -48,6 +53,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.marked: set[int] = set()
         self.open: list[tuple[str, bool, int | None]] = []
         self.aside = self.opened = self.tags = 0
         self.parts: list[str] = []
@@ -58,9 +64,10 @@ class BlockParser(HTMLParser):
             self.tags = 0
         self.parts = []
 
-    def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE_TAGS or tag == "header" and not self.articles.intersection(n for _, _, n in self.open):
-            return True
+    def is_aside(self, tag: str) -> bool:
+        return tag in ASIDE_TAGS or tag == "header" and not self.articles.intersection(n for _, _, n in self.open)
+
+    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
         words = (NAME_WORD.findall((v or "").lower()) for k, v in attrs if k in ("class", "id", "role"))
@@ -68,6 +75,9 @@ class BlockParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if self.open and (self.open[-1][0] == "head" and tag not in HEAD_TAGS or tag == "body"):  # </head> may be left out
+            self.handle_endtag("head")
+            self.tags -= 1
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCK_TAGS:
@@ -77,16 +87,19 @@ class BlockParser(HTMLParser):
                 self.tags -= 1
         if tag in VOID_TAGS:
             return
-        aside = self.is_aside(tag, attrs)
-        if aside or tag in REGION_TAGS:
-            if aside:
+        aside = self.is_aside(tag)
+        marked = not aside and self.is_marked(tag, attrs)
+        if aside or marked or tag in REGION_TAGS:
+            if aside or marked:
                 self.end_block()
             self.opened += 1
+            if marked:
+                self.marked.add(self.opened)
             if tag in ("article", "main"):
                 self.articles.add(self.opened)
-            self.open.append((tag, aside, self.opened if tag in REGION_TAGS else None))
+            self.open.append((tag, aside, self.opened if marked or tag in REGION_TAGS else None))
             self.aside += aside
-        elif self.aside and tag not in ("p", "li"):
+        elif tag not in ("p", "li") and any(t == tag for t, _, _ in self.open):  # so that its end tag does not end the outer one
             self.open.append((tag, False, None))
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,7 +108,8 @@ class BlockParser(HTMLParser):
             self.end_block()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
-            self.end_block()
+            if any(aside or n is not None for _, aside, n in self.open[at:]):
+                self.end_block()
             self.aside -= sum(aside for _, aside, _ in self.open[at:])
             del self.open[at:]
 
@@ -104,6 +118,32 @@ class BlockParser(HTMLParser):
             self.parts.append(data)
 
 
+def without_asides(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set[int], marked: set[int]) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The blocks outside marked elements.
+
+    A mark does not count on elements around the longest article or, on a page
+    with next to no text in articles, on those with most of the text.
+    """
+    held, own = Counter(), Counter()
+    for text, _, regions in blocks:
+        held.update(dict.fromkeys(marked.intersection(regions), len(text)))
+        for region in itertools.takewhile(lambda r: r not in marked, reversed(regions)):
+            if region in articles:
+                own[region] += len(text)
+    total = sum(len(text) for text, _, _ in blocks)
+    longest = max(own, key=lambda r: (own[r], r), default=0)
+    around = next((regions[: regions.index(longest)] for _, _, regions in blocks if longest in regions), ())
+    no_article = own[longest] < (1 - REGION_SHARE) * total
+    asides = {r for r in marked if r not in around and not (no_article and held[r] > total / 2)}
+    out, passed = [], 0
+    for text, tags, regions in blocks:
+        passed += tags
+        if asides.isdisjoint(regions):
+            out.append((text, passed, regions))
+            passed = 0
+    return out
+
+
 def content_region(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set[int]) -> int | None:
     """The innermost element with nearly all text whose smoothed ratio is above the threshold."""
     chars = np.array([len(text) for text, _, _ in blocks], float)
@@ -124,10 +164,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    if not parser.blocks:
+    blocks = without_asides(parser.blocks, parser.articles, parser.marked)
+    if not blocks:
         return ""
-    region = content_region(parser.blocks, parser.articles)
-    return "\n".join(text for text, _, regions in parser.blocks if region is None or region in regions)
+    region = content_region(blocks, parser.articles)
+    return "\n".join(text for text, _, regions in blocks if region is None or region in regions)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,20 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_main_text_inside_marked_wrappers():
+    article = "<article><h1>Title</h1><p>A long <b>first</b> paragraph about the <i>matter</i> at hand.</p><p>And a second one.</p></article>"
+    text = "Title\nA long first paragraph about the matter at hand.\nAnd a second one."
+    aside = '<div class="sidebar"><p>Other <span>things</span></p></div>'
+    for name in ("content has-sidebar", "menu-open", "social", "search results"):
+        for page in (article, f"<main>{article}</main>", article.replace("article", "div")):
+            assert main_text(f'<body><div class="{name}">{page}{aside}</div></body>') == text
+    assert main_text(f'<main><div class="has-sidebar">{article}{aside}</div></main>') == text
+    comments = '<section id="comments">' + "<article><p>I think so too.</p></article>" * 9 + "</section>"
+    assert main_text(f"<body>{article}{comments}</body>") == text
+    for start in ("<body>", "", "<body class='x'><div>"):
+        assert main_text(f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>{start}{article}") == text
+
+
 def test_language_on_held_out_rows(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi", "ter"], "bb": ["sch", "ung", "lo", "ein"]}
