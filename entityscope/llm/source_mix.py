@@ -3,47 +3,45 @@
 A source with weight w gets its i-th block no earlier than slot (i-1)/w and no
 later than slot i/w.  Taking the released block with the earliest deadline in
 each slot meets all of these times, so that after any number of blocks every
-source has its share to within one block.  The schedule repeats, so it is
-worked out for one period only; the place of a document follows from its number
-within its source.
+source has its share to within one block.  The driver works out one slot for
+each block, not for each document; the place of a document follows from its
+number within its source.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD, SLICE_BITS = 1000, 10
+SLICE_BITS, SLOTS_A_ROW = 10, 1024
+WEIGHT_UNITS = 1 << 60  # weights as integers, so that release times and deadlines are exact
 
 
-def block_shares(weights: dict[str | None, float], period: int) -> dict[str | None, int]:
-    """Blocks of each source in one period: at least one, in all at least ``period``, by largest remainders."""
-    total = sum(weights.values())
-    period = max(period, 4 * len(weights))
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))[: max(0, period - sum(shares.values()))]:
-        shares[s] += 1
-    return shares
-
-
-def period_slots(shares: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in one period, earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    names = list(shares)
-    releases: dict[int, list[tuple[int, int]]] = {}
-    for k, name in enumerate(names):
-        for i in range(shares[name]):
-            releases.setdefault(i * period // shares[name], []).append((-(-(i + 1) * period // shares[name]), k))
-    slots: dict[str | None, list[int]] = {name: [] for name in names}
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        for block in releases.get(slot, ()):
-            heapq.heappush(ready, block)
-        slots[names[heapq.heappop(ready)[1]]].append(slot)
-    return slots
+def schedule(weights: dict[str | None, float], blocks: dict[str | None, int]) -> dict[str | None, array]:
+    """The slots of each source, up to the one in which the last source has had its number of ``blocks``."""
+    names, total = list(weights), sum(weights.values())
+    shares = [max(1, round(weights[s] / total * WEIGHT_UNITS)) for s in names]
+    whole = sum(shares)
+    slots = [array("q") for _ in names]
+    missing = [blocks[s] for s in names]
+    ready = [(-(-whole // share), k) for k, share in enumerate(shares)]  # by deadline
+    heapq.heapify(ready)
+    waiting: list[tuple[int, int]] = []  # by release time
+    slot, left = 0, sum(n > 0 for n in missing)
+    while left:
+        while waiting and waiting[0][0] <= slot:
+            k = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[k]) + 1) * whole // shares[k]), k))
+        k = heapq.heappop(ready)[1]
+        slots[k].append(slot)
+        left -= len(slots[k]) == missing[k]
+        heapq.heappush(waiting, (len(slots[k]) * whole // shares[k], k))
+        slot += 1
+    return dict(zip(names, slots))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.7, block_rows: int = 16) -> DataFrame:
@@ -69,26 +67,25 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     given = {s: (weights or {}).get(s, 0.0) if weights else n**smoothing for s, n in counts.items()}
     if min(given.values()) <= 0:
         raise ValueError(f"no weight for {sorted(map(str, (s for s, w in given.items() if w <= 0)))}")
-    slots = period_slots(block_shares(given, PERIOD))
-    period = sum(map(len, slots.values()))
-
-    def slot(s: str | None, block: int) -> int:
-        return block // len(slots[s]) * period + slots[s][block % len(slots[s])]
-
-    end = max(slot(s, (n - 1) // block_rows) for s, n in counts.items()) + 1
-    uses = {s: (end // period * len(x) + sum(y < end % period for y in x)) * block_rows for s, x in slots.items()}
-    plan = spark.createDataFrame([(s, counts[s], uses[s], slots[s]) for s in counts], "source_name string, size long, uses long, slots array<int>")
+    slots = schedule(given, {s: -(-n // block_rows) for s, n in counts.items()})
+    sources = [(k, s, counts[s], len(x) * block_rows) for k, (s, x) in enumerate(slots.items())]
+    plan = spark.createDataFrame(sources, "source_no int, source_name string, size long, uses long")
+    parts = [(k, at // SLOTS_A_ROW, x[at : at + SLOTS_A_ROW]) for k, x in enumerate(slots.values()) for at in range(0, len(x), SLOTS_A_ROW)]
+    columns = [pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.int64()), pa.array([p[2] for p in parts], pa.list_(pa.int64()))]
+    slot_rows = spark.createDataFrame(pa.table(columns, ["slots_of", "part", "slots"]))
     before = F.coalesce(F.sum("count").over(Window.partitionBy("name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = slices.select(F.col("name").alias("start_name"), F.col("slice").alias("start_slice"), before.alias("before"))
     within = F.row_number().over(Window.partitionBy("name", "slice").orderBy("order")) - 1
     numbered = rows.withColumn("within", within).join(starts, F.col("name").eqNullSafe(F.col("start_name")) & (F.col("slice") == F.col("start_slice")))
     placed = numbered.join(F.broadcast(plan), F.col("name").eqNullSafe(F.col("source_name"))).select(
-        "row", "size", "slots", (F.col("before") + F.col("within")).alias("number"), "uses"
+        "row", "size", "source_no", (F.col("before") + F.col("within")).alias("number"), "uses"
     )
     copies = placed.select("*", F.explode(F.expr("sequence(0L, (uses - 1 - number) div size)")).alias("epoch"))
-    nth: Column = F.col("epoch") * F.col("size") + F.col("number")
-    block = F.expr(f"nth div {block_rows} div size(slots) * {period} + slots[cast(nth div {block_rows} % size(slots) as int)]")
+    numbers = copies.withColumn("nth", F.col("epoch") * F.col("size") + F.col("number"))
+    blocks = numbers.withColumn("nth_block", F.expr(f"nth div {block_rows}"))
+    part = F.expr(f"nth_block div {SLOTS_A_ROW}")
     return (
-        copies.withColumn("nth", nth).withColumn("block", block)
+        blocks.join(F.broadcast(slot_rows), (F.col("source_no") == F.col("slots_of")) & (part == F.col("part")))
+        .select("row", "epoch", "nth", F.expr(f"slots[cast(nth_block % {SLOTS_A_ROW} as int)]").alias("block"))
         .select("row.*", "epoch", "block", (F.col("block") * block_rows + F.col("nth") % block_rows).alias("place"))
     )

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from entityscope.llm.source_mix import block_shares, mix_sources, period_slots
+from entityscope.llm.source_mix import mix_sources, schedule
 from entityscope.llm.token_counts import token_counts
 from entityscope.llm.token_table import read_token_table, with_checksums, write_token_table
 
@@ -45,12 +45,18 @@ def test_table_round_trip(docs, no_docs, rows, tokenizer, scratch):
     assert read_token_table(docs.sparkSession, f"{scratch}/none").collect() == []
 
 
-def test_schedule_stays_within_one_block():
-    shares = block_shares({"a": 3, "b": 1.5, "c": 0.2, None: 0.001}, 200)
-    slots, period = period_slots(shares), sum(shares.values())
-    assert sorted(x for s in slots.values() for x in s) == list(range(period))
-    for name, share in shares.items():
-        assert all(abs(sum(s < t for s in slots[name]) - share * t / period) < 1 for t in range(period + 1))
+@pytest.mark.parametrize("weights, blocks", [
+    ({"a": 3, "b": 1.5, "c": 0.2, None: 0.001}, {"a": 200, "b": 90, "c": 9, None: 1}),
+    ({"large": 10_000_000**0.7, "small": 10**0.7}, {"large": 625_000, "small": 1}),
+])
+def test_schedule_stays_within_one_block(weights, blocks):
+    slots = schedule(weights, blocks)
+    end = sum(map(len, slots.values()))
+    assert np.array_equal(np.sort(np.concatenate([np.array(s) for s in slots.values()])), np.arange(end))
+    for name, weight in weights.items():
+        had = np.searchsorted(np.array(slots[name]), np.arange(end + 1))
+        assert np.abs(had - weight / sum(weights.values()) * np.arange(end + 1)).max() < 1
+        assert len(slots[name]) >= blocks[name]
 
 
 def test_mix_reads_every_document(docs, no_docs, rows):
