@@ -43,9 +43,14 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def compression_ratios(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, float]:
-    """Compressed by plain size: of the whole, and the least and largest of full chunks (of the whole if none)."""
+    """Compressed by plain size: of the whole, and the least and largest of full chunks (of the whole if none).
+
+    The last chunk ends with the text and may overlap the one before.
+    """
     whole = len(compressor.compress(data)) / max(len(data), 1)
-    chunks = [len(compressor.compress(data[i : i + CHUNK_BYTES])) / CHUNK_BYTES for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    last = len(data) - CHUNK_BYTES
+    starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
+    chunks = [len(compressor.compress(data[i : i + CHUNK_BYTES])) / CHUNK_BYTES for i in starts]
     return whole, min(chunks, default=whole), max(chunks, default=whole)
 
 

@@ -97,3 +97,13 @@ def test_quality_counts(docs, no_docs, rows):
     assert Counter(tuple(r)[:7] for r in got) == want
     assert not any(r["kept"] and r["base_failed"] for r in got) and any(r["kept"] for r in got)
     assert quality_verdicts(no_docs).collect() == []
+
+
+def test_quality_of_the_end_of_a_text(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(2000)]
+    prose = " ".join(rng.choices(words, k=4000))[: 4 * 4096]
+    repeated = ("The same sentence comes again and again. " * 99)[:4000]
+    docs = spark.createDataFrame([(1, prose + prose[:4000]), (2, prose + repeated), (3, prose)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in quality_verdicts(docs).collect()}
+    assert [got[i]["kept"] for i in (1, 2, 3)] == [True, False, True] and not got[2]["base_failed"]
