@@ -1,10 +1,9 @@
 """Dropping lines that many documents share.
 
 Only 128-bit hashes of lines travel; texts stay where they are until the last
-step.  The hashes are partitioned by range and sorted by document and position.
-A hash is uniform, so equal ranges need no sampling pass; each range is also
-dealt by slices of documents, so that the rows of one very common line spread
-over many tasks.  What comes back per document is a bitmap, one bit for a line.
+step.  They are stored by range of the hash and slice of documents, so that the
+rows of one very common line spread over many tasks, and the documents of each
+line are counted by grouping.  What comes back per document is a bitmap, one bit for a line.
 """
 
 from __future__ import annotations
