@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from entityscope.llm.common import new_folder, read_corpus
 from entityscope.llm.compression_quality import quality_verdicts
 from entityscope.llm.decontamination import with_passages
+from entityscope.llm.filter_audit import audit_orders, filter_failures
 from entityscope.llm.frequent_lines import drop_frequent_lines
 from entityscope.llm.language_id import held_out, language_of, language_samples
 from entityscope.llm.main_text import extract_main_text
 from entityscope.llm.near_duplicates import near_duplicates
+from entityscope.llm.ngram_join import ngram_groups
 from entityscope.llm.repeated_bytes import repeated_spans
 from entityscope.llm.source_mix import mix_sources
 from entityscope.llm.token_counts import token_counts
@@ -87,3 +89,13 @@ def frequent_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts and the digest of each document after the lines found in 10 or more documents are gone."""
     out = drop_frequent_lines(read_corpus(spark, tables_dir, "documents"), min_docs=10, min_chars=1)
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interaction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes in each language, for every order of the filters."""
+    return audit_orders(filter_failures(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "labels")))
+
+
+def ngram_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word n-grams are 85% alike, directly or over others."""
+    return ngram_groups(read_corpus(spark, tables_dir, "documents"), size=4, percent=85)
