@@ -1,174 +1,195 @@
 """The main text of web pages, by text-to-tag ratios.
 
-A page is streamed through the standard library's parser into blocks of text.
-Menus, adverts and the like are marked by their elements and class names; a
-marked class name does not count on an element around the article itself.  The
-ratio of characters to tags of each remaining block is smoothed along the page;
-blocks above a threshold show where the content lies, and the text of the
-element around them is the main text, short paragraphs included.
+A page is streamed through the standard library's parser into blocks of text,
+each with the element that holds it.  Menus, forms, adverts and the like are
+known by their elements and class names, but only if they are small: an element
+that holds the article or most of the text is a wrapper, whatever its name.
+
+The ratio of characters to tags of each block is smoothed along the page.  The
+longest article counts whole; outside of it, blocks whose ratios are above a
+threshold do, with the headings before them and all that stands in between.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# Elements whose content is never main text.
-ASIDE_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg object canvas dialog menu".split())
-# Words in class, id or role that mark such content.
+# Elements whose text is never shown as text of the page.
+SILENT_TAGS = frozenset("head script style noscript template button select textarea iframe svg object canvas dialog".split())
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+# Elements that hold something else than the article, if they hold little.
+ASIDE_TAGS = frozenset("nav header footer aside form menu".split())
+ARTICLE_TAGS = frozenset(("article", "main"))
+CONTAINER_TAGS = ASIDE_TAGS | ARTICLE_TAGS | frozenset("html body section div ul ol dl table tbody thead tfoot tr td th details fieldset figure address center".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCK_TAGS = CONTAINER_TAGS | HEADING_TAGS | frozenset("blockquote caption dd dt figcaption hr li p pre summary title".split())
+# Words in class, id or role that mark readers' comments, and those that mark other asides.
+COMMENT_WORDS = frozenset("comment comments disqus respond replies".split())
 ASIDE_WORDS = frozenset(
     """ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice
-    notices alert popup modal overlay newsletter subscribe subscription signup login paywall comment comments disqus respond replies sidebar
-    aside widget widgets menu menubar nav navbar navigation breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar related
-    recommended share sharing social skip search contentinfo complementary""".split()
-)
-HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
-BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
-    h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul""".split()
+    notices alert popup modal overlay newsletter subscribe subscription signup login paywall sidebar aside widget widgets menu menubar nav
+    navbar navigation breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar related recommended share sharing social skip
+    search contentinfo complementary""".split()
 )
-REGION_TAGS = frozenset("html body main article section div td".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAME_WORD = re.compile(r"[a-z]+")
 SMOOTHING = np.exp(-0.5 * (np.arange(-4, 5) / 2.0) ** 2)
-REGION_SHARE = 0.9
+# Outside of the article, a block of fewer characters a tag is a list of links or a button.
+LEAST_RATIO = 6
+PLAIN, ASIDE, COMMENTS = range(3)
 
 
-class BlockParser(HTMLParser):
-    """Collects ``(text, tags, regions)`` for blocks outside elements that never hold main text.
+class Block(NamedTuple):
+    text: str
+    tags: int
+    element: int
+    kind: int
+    heading: bool
 
-    ``regions`` are the numbers of the open region elements, outermost first.
-    ``marked`` has the numbers of those that class, id or role mark as asides.
-    Inline tags, closed or not, only count; stray end tags are ignored.
+
+class PageReader(HTMLParser):
+    """Collects the blocks of a page, and its containers as a tree: ``parents``, ``kinds`` and which are ``articles``.
+
+    Inline elements neither end a block nor carry a mark.  Tags, closed or not,
+    are counted; stray end tags do nothing else.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self.articles: set[int] = set()
-        self.marked: set[int] = set()
-        self.open: list[tuple[str, bool, int | None]] = []
-        self.aside = self.opened = self.tags = 0
+        self.blocks: list[Block] = []
+        self.parents, self.kinds, self.articles = [0], [PLAIN], [False]
+        self.open: list[tuple[str, int]] = []
+        self.open_tags: Counter[str] = Counter()
+        self.element = self.silent = self.tags = 0
+        self.kind, self.heading = PLAIN, False
         self.parts: list[str] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, self.tags, tuple(n for _, _, n in self.open if n is not None)))
+            self.blocks.append(Block(text, self.tags, self.element, self.kind, self.heading))
             self.tags = 0
-        self.parts = []
-
-    def is_aside(self, tag: str) -> bool:
-        return tag in ASIDE_TAGS or tag == "header" and not self.articles.intersection(n for _, _, n in self.open)
-
-    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("html", "body", "article", "main"):
-            return False
-        words = (NAME_WORD.findall((v or "").lower()) for k, v in attrs if k in ("class", "id", "role"))
-        return any(not ASIDE_WORDS.isdisjoint(w) for w in words)
+        self.parts, self.kind, self.heading = [], PLAIN, False
+
+    def marked(self, attrs: list[tuple[str, str | None]]) -> int:
+        words = {w for k, v in attrs if k in ("class", "id", "role") for w in NAME_WORD.findall((v or "").lower())}
+        return COMMENTS if words & COMMENT_WORDS else ASIDE if words & ASIDE_WORDS else PLAIN
+
+    def push(self, tag: str) -> None:
+        self.open.append((tag, self.element))
+        self.open_tags[tag] += 1
+        self.silent += tag in SILENT_TAGS
+
+    def pop(self, tag: str) -> None:
+        """Close the innermost open ``tag`` and all that is open inside."""
+        while self.open_tags[tag]:
+            last, self.element = self.open.pop()
+            self.open_tags[last] -= 1
+            self.silent -= last in SILENT_TAGS
+            if last == tag:
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if self.open and (self.open[-1][0] == "head" and tag not in HEAD_TAGS or tag == "body"):  # </head> may be left out
-            self.handle_endtag("head")
-            self.tags -= 1
+        if self.open_tags["head"] and tag not in HEAD_TAGS and tag != "head":  # its end tag may be left out
+            self.pop("head")
         if tag == "br":
             self.parts.append(" ")
-        if tag in BLOCK_TAGS:
+        elif tag in SILENT_TAGS:
+            self.push(tag)
+        elif tag in BLOCK_TAGS:
             self.end_block()
-            if self.open and self.open[-1][0] == "p":  # a paragraph ends where the next block starts
-                self.handle_endtag("p")
-                self.tags -= 1
-        if tag in VOID_TAGS:
-            return
-        aside = self.is_aside(tag)
-        marked = not aside and self.is_marked(tag, attrs)
-        if aside or marked or tag in REGION_TAGS:
-            if aside or marked:
-                self.end_block()
-            self.opened += 1
-            if marked:
-                self.marked.add(self.opened)
-            if tag in ("article", "main"):
-                self.articles.add(self.opened)
-            self.open.append((tag, aside, self.opened if marked or tag in REGION_TAGS else None))
-            self.aside += aside
-        elif tag not in ("p", "li") and any(t == tag for t, _, _ in self.open):  # so that its end tag does not end the outer one
-            self.open.append((tag, False, None))
+            mark = self.marked(attrs) if tag not in ("html", "body") and tag not in ARTICLE_TAGS else PLAIN
+            if tag not in CONTAINER_TAGS:
+                self.kind, self.heading = mark, tag in HEADING_TAGS
+                return
+            in_article = self.open_tags["article"] or self.open_tags["main"]
+            if tag in ASIDE_TAGS and not (tag == "header" and in_article):
+                mark = max(mark, ASIDE)
+            self.push(tag)
+            self.parents.append(self.element)
+            self.element = len(self.kinds)
+            self.kinds.append(mark)
+            self.articles.append(tag in ARTICLE_TAGS)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCK_TAGS:
             self.end_block()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            if any(aside or n is not None for _, aside, n in self.open[at:]):
-                self.end_block()
-            self.aside -= sum(aside for _, aside, _ in self.open[at:])
-            del self.open[at:]
+        if tag in CONTAINER_TAGS or tag in SILENT_TAGS:
+            self.pop(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.aside:
+        if not self.silent:
             self.parts.append(data)
 
 
-def without_asides(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set[int], marked: set[int]) -> list[tuple[str, int, tuple[int, ...]]]:
-    """The blocks outside marked elements.
+def article_and_asides(page: PageReader) -> tuple[list[bool], list[bool]]:
+    """For each element, whether it lies in the longest article, and whether it lies in an aside.
 
-    A mark does not count on elements around the longest article or, on a page
-    with next to no text in articles, on those with most of the text.
+    Elements are numbered as they open, so that sums run from the last to the
+    first and inherited marks the other way.
     """
-    held, own = Counter(), Counter()
-    for text, _, regions in blocks:
-        held.update(dict.fromkeys(marked.intersection(regions), len(text)))
-        for region in itertools.takewhile(lambda r: r not in marked, reversed(regions)):
-            if region in articles:
-                own[region] += len(text)
-    total = sum(len(text) for text, _, _ in blocks)
-    longest = max(own, key=lambda r: (own[r], r), default=0)
-    around = next((regions[: regions.index(longest)] for _, _, regions in blocks if longest in regions), ())
-    no_article = own[longest] < (1 - REGION_SHARE) * total
-    asides = {r for r in marked if r not in around and not (no_article and held[r] > total / 2)}
-    out, passed = [], 0
-    for text, tags, regions in blocks:
-        passed += tags
-        if asides.isdisjoint(regions):
-            out.append((text, passed, regions))
-            passed = 0
-    return out
-
-
-def content_region(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set[int]) -> int | None:
-    """The innermost element with nearly all text whose smoothed ratio is above the threshold."""
-    chars = np.array([len(text) for text, _, _ in blocks], float)
-    ratios = chars / np.maximum([tags for _, tags, _ in blocks], 1)
-    weights = np.convolve(np.ones(len(blocks)), SMOOTHING)[4:-4]
-    smooth = np.convolve(ratios, SMOOTHING)[4:-4] / weights
-    content = np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))
-    held: dict[int, float] = {}
-    for i in content:
-        for region in blocks[i][2]:
-            held[region] = held.get(region, 0) + chars[i]
-    enough = [r for r, n in held.items() if n >= REGION_SHARE * chars[content].sum()]
-    return max((r for r in enough if r in articles), default=max(enough, default=None))
+    n, parents, kinds = len(page.kinds), page.parents, page.kinds
+    held, own, commented = [0] * n, [0] * n, [kinds[0] == COMMENTS] * n
+    for block in page.blocks:
+        held[block.element] += len(block.text)
+        own[block.element] += len(block.text)
+    for e in range(n - 1, 0, -1):
+        held[parents[e]] += held[e]
+        own[parents[e]] += own[e] if kinds[e] == PLAIN else 0
+    for e in range(1, n):
+        commented[e] = kinds[e] == COMMENTS or commented[parents[e]]
+    article = max((e for e in range(n) if page.articles[e] and not commented[e]), key=own.__getitem__, default=0)
+    within = [False] * n
+    for e in range(article + 1, n):  # an article inside of it that has most of its text is meant
+        within[e] = parents[e] == article or within[parents[e]]
+        if within[e] and page.articles[e] and not commented[e] and 2 * own[e] > own[article]:
+            article = e
+    if 10 * own[article] < held[0]:
+        article = 0
+    around, e = {0}, article
+    while e:
+        around.add(e)
+        e = parents[e]
+    inside, aside = [False] * n, [False] * n
+    for e in range(1, n):
+        inside[e] = e == article != 0 or inside[parents[e]]
+        most = 2 * held[e] > held[article] and (inside[e] or not article)
+        wrapper = e in around or kinds[e] == ASIDE and most
+        aside[e] = aside[parents[e]] or kinds[e] != PLAIN and not wrapper
+    return inside, aside
 
 
 def main_text(html: str | None) -> str:
-    parser = BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    blocks = without_asides(parser.blocks, parser.articles, parser.marked)
+    page = PageReader()
+    page.feed(html or "")
+    page.close()
+    page.end_block()
+    inside, aside = article_and_asides(page)
+    blocks, passed = [], 0
+    for block in page.blocks:
+        passed += block.tags
+        if not aside[block.element] and (block.kind == PLAIN or inside[block.element]):
+            blocks.append(block._replace(tags=passed))
+            passed = 0
     if not blocks:
         return ""
-    region = content_region(blocks, parser.articles)
-    return "\n".join(text for text, _, regions in blocks if region is None or region in regions)
+    ratios = np.array([len(b.text) / max(b.tags, 1) for b in blocks])
+    smooth = np.convolve(ratios, SMOOTHING)[4:-4] / np.convolve(np.ones(len(blocks)), SMOOTHING)[4:-4]
+    content = np.array([inside[b.element] for b in blocks])
+    content |= (smooth >= min(smooth.std(), smooth.max())) & (ratios >= LEAST_RATIO)
+    found = np.flatnonzero(content) if content.any() else np.arange(len(blocks))
+    first = found[0]
+    while first and blocks[first - 1].heading:
+        first -= 1
+    return "\n".join(b.text for b in blocks[first : found[-1] + 1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -39,6 +40,30 @@ def test_main_text_inside_marked_wrappers():
         assert main_text(f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>{start}{article}") == text
 
 
+ARTICLE = "<h1>Title</h1><p>A long <b>first</b> paragraph about the <i>matter</i> at hand.</p><p>And a second one, not much shorter.</p>"
+ARTICLE_TEXT = "Title\nA long first paragraph about the matter at hand.\nAnd a second one, not much shorter."
+MENU = "<ul>" + "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in ("Home", "News", "Help")) + "</ul>"
+
+
+def test_main_text_keeps_the_whole_article():
+    hit = ARTICLE.replace("matter", "<span class='search-hit'>matter</span>")
+    assert main_text(f"<article>{hit}</article>") == ARTICLE_TEXT
+    assert main_text(f"<article>{ARTICLE.replace('<p>And', '<p class=notice-body>And')}</article>") == ARTICLE_TEXT
+    assert main_text(f"<form>{MENU}{ARTICLE}<input></form>") == ARTICLE_TEXT
+    assert main_text(f"<form><nav>{MENU}</nav><article>{ARTICLE}</article></form>") == ARTICLE_TEXT
+    assert main_text(f"<nav>{MENU}<article>{ARTICLE}</article><footer>Us</footer>") == ARTICLE_TEXT
+    last = "<div><p>The last paragraph stands in an element of its own.</p></div>"
+    body = ARTICLE.removeprefix("<h1>Title</h1>")
+    assert main_text(f"<nav>{MENU}</nav><h1>Title</h1><article>{body}</article>{last}<footer>Us</footer>") == ARTICLE_TEXT + "\nThe last paragraph stands in an element of its own."
+
+
+def test_main_text_of_deeply_nested_pages():
+    begin = time.process_time()
+    assert main_text("<div>x" * 20000) == "\n".join("x" * 20000)
+    assert main_text("<div>" * 20000 + "</b></section>" * 20000 + "text") == "text"
+    assert time.process_time() - begin < 2
+
+
 def test_language_on_held_out_rows(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi", "ter"], "bb": ["sch", "ung", "lo", "ein"]}
