@@ -79,7 +79,10 @@ def open_pairs(stars: DataFrame, components: DataFrame, percent: int) -> DataFra
     )
     apart = members.where("component != main").select("b", *(F.col(c).alias(f"u_{c}") for c in ("a", "n", "shared", "more", "component")))
     possible = f"(100 + {percent}) * (least(shared, u_shared) + size(array_intersect(more, u_more))) >= {percent} * (n + u_n)"
-    rest = apart.join(members, "b").where("component != u_component and (component = main or a < u_a)").where(possible)
+    # Two members are similar by what lies in the hub alone only if each has most of itself there; others must share something outside.
+    inside = apart.where(f"100 * u_shared >= {percent} * u_n").join(members.where(f"100 * shared >= {percent} * n"), "b")
+    outside = apart.withColumn("x", F.explode("u_more")).join(members.withColumn("x", F.explode("more")), ["b", "x"]).drop("x")
+    rest = inside.unionByName(outside).where("component != u_component and (component = main or a < u_a)").where(possible)
     return rest.select(F.col("u_a").alias("a"), F.col("a").alias("b")).distinct()
 
 

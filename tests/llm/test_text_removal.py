@@ -3,8 +3,10 @@
 import hashlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from entityscope.llm.frequent_lines import drop_frequent_lines
-from entityscope.llm.near_duplicates import near_duplicates
+from entityscope.llm.near_duplicates import near_duplicates, open_pairs
 from entityscope.llm.repeated_bytes import repeated_spans
 
 
@@ -39,6 +41,17 @@ def test_repeated_strings(docs, no_docs, rows):
     assert repeated_spans(no_docs).collect() == []
 
 
+def test_star_of_unlinked_members_forms_no_pairs(spark):
+    """Copies of a part of the hub with much text of their own: none can be linked, so none are paired."""
+    schema = "a long, b long, n long, n_b long, shared long, outside array<long>"
+    stars = spark.range(1, 3001).selectExpr("id a", "0L b", "100L n", "100L n_b", "70L shared", "array(id * 2, id * 2 + 1, -1L) outside").select(*(c.split()[0] for c in schema.split(", ")))
+    nothing = spark.createDataFrame([], "node long, component long")
+    pairs = open_pairs(stars.withColumn("outside", F.expr("slice(outside, 1, 2)")), nothing, 80)
+    assert pairs.count() == 0
+    alike = stars.where("a <= 2").withColumn("outside", F.sequence(F.lit(1).cast("long"), F.lit(30).cast("long")))
+    assert [tuple(r) for r in open_pairs(alike, nothing, 80).collect()] == [(2, 1)]
+
+
 def test_near_duplicates(docs, no_docs, rows):
     sets = []
     for _, text, *_ in rows:
