@@ -4,13 +4,14 @@ A source with weight w gets its i-th block no earlier than slot (i-1)/w and no
 later than slot i/w.  Taking the released block with the earliest deadline in
 each slot meets all of these times, so that after any number of blocks every
 source has its share to within one block.  The driver works out one slot for
-each block, not for each document; the place of a document follows from its
-number within its source.
+each block; a run has about as many blocks at every size, and the place of a
+document follows from its number within its source.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from array import array
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_BITS, SLOTS_A_ROW = 10, 1024
+BLOCKS = 100_000  # of a whole run; the driver and each executor hold 8 bytes for each
 WEIGHT_UNITS = 1 << 60  # weights as integers, so that release times and deadlines are exact
 
 
@@ -44,15 +46,16 @@ def schedule(weights: dict[str | None, float], blocks: dict[str | None, int]) ->
     return dict(zip(names, slots))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.7, block_rows: int = 16) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.7, block_rows: int | None = None) -> DataFrame:
     """All columns of ``docs`` with ``epoch``, ``block`` and ``place``, the order in which to read them.
 
     ``weights`` gives the share of every source; by default it is the number of
     its documents to the power ``smoothing``, which lifts small sources.  Every
     document appears: the mix goes on until each source has been read once,
     and sources that end before that start over (``epoch`` 1, 2, ...).  Each
-    block holds ``block_rows`` documents of one source.  Within a source the
-    order is by hash of the id.  Documents without a source form one of their
+    block holds ``block_rows`` documents of one source, by default as many as
+    cut the run into ``BLOCKS``.  Within a source the order is by hash of the
+    id; rows alike in id may change places from run to run.  Documents without a source form one of their
     own, and columns named as the three new ones are replaced.  Only a count
     for each source goes to the driver.
     """
@@ -67,6 +70,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     given = {s: (weights or {}).get(s, 0.0) if weights else n**smoothing for s, n in counts.items()}
     if min(given.values()) <= 0:
         raise ValueError(f"no weight for {sorted(map(str, (s for s, w in given.items() if w <= 0)))}")
+    longest = max(n * sum(given.values()) / given[s] for s, n in counts.items())
+    block_rows = block_rows or math.ceil(longest / BLOCKS)
     slots = schedule(given, {s: -(-n // block_rows) for s, n in counts.items()})
     sources = [(k, s, counts[s], len(x) * block_rows) for k, (s, x) in enumerate(slots.items())]
     plan = spark.createDataFrame(sources, "source_no int, source_name string, size long, uses long")
