@@ -50,6 +50,22 @@ def month_end(ts: Column) -> Column:
     return F.last_day(F.to_date(ts))
 
 
+def clock_labels(ts: Column) -> tuple[Column, Column]:
+    """A zone-less time as English (``1/5/2024, 12:07:09 AM``) and German (``5.1.2024, 00:07:09``) text.
+
+    The parts are read from the value itself, so no time zone can shift them;
+    fractions of a second are cut.
+    """
+    two = lambda part: F.lpad(part.cast("string"), 2, "0")
+    hour, rest = F.hour(ts), F.concat(F.lit(":"), two(F.minute(ts)), F.lit(":"), two(F.extract(F.lit("SECOND"), ts).cast("int")))
+    english = F.concat(
+        F.concat_ws("/", F.month(ts), F.dayofmonth(ts), F.year(ts)), F.lit(", "), (F.pmod(hour + 11, F.lit(12)) + 1).cast("string"),
+        rest, F.when(hour < 12, " AM").otherwise(" PM"),
+    )
+    german = F.concat(F.concat_ws(".", F.dayofmonth(ts), F.month(ts), F.year(ts)), F.lit(", "), two(hour), rest)
+    return english, german
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``; zone-less, so no daylight-saving shifts."""
     return F.timestamp_diff("MICROSECOND", start, end)

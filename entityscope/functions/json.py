@@ -20,13 +20,15 @@ def parse_document(text: Column) -> Column:
     """JSON text to a variant; null when the text is null or not exactly one valid JSON value.
 
     The parser ignores what follows a value, so the text is parsed as the first
-    item of a list with a known second one.  An object with a repeated key is
-    not valid: which of its values counts is not defined.
+    item of a list whose second one is a digest of the text; a text that closes
+    the list itself cannot name its own digest.  An object with a repeated key
+    is not valid: which of its values counts is not defined.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    digest = F.xxhash64(text).cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
 
     def only_value(v: Column) -> Column:
-        alone = (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull()
+        alone = (F.try_variant_get(v, "$[1]", "string") == digest) & F.variant_get(v, "$[2]", "variant").isNull()
         return F.when(alone, F.variant_get(v, "$[0]", "variant"))
 
     return F.get(F.transform(F.array(items), only_value), F.lit(0))  # parses once

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from entityscope.functions import json as J
 
+# Kinds of documents that sanctions are aimed at.
+TARGET_KINDS = ("Person", "Company", "Organization", "LegalEntity", "Vessel", "Airplane")
 # Properties a sanction record contributes to its facts, keyed by output column.
 SANCTION_PROPERTIES = {
     "ref": "entity",
@@ -60,23 +62,39 @@ def sanction_records(store: DataFrame, keep=("id", "dataset")) -> DataFrame:
 
 def targets(store: DataFrame) -> DataFrame:
     """Every document as a possible target: ``entity_id, schema, name, countries``."""
-    return documents(store, {"countries": "country"}, keep=("id",)).select(
-        F.col("id").alias("entity_id"),
-        "schema",
-        F.col("caption").alias("name"),
-        "countries",
-    )
+    return target_columns(documents(store, {"countries": "country"}, keep=("id",)))
+
+
+def target_columns(docs: DataFrame, *more: str) -> DataFrame:
+    return docs.select(F.col("id").alias("entity_id"), "schema", F.col("caption").alias("name"), "countries", *more)
+
+
+# A reference named by at least one in so many records is joined in slices of that size.
+SLICES = 200
+
+
+def frequent_references(records: DataFrame, ref: str = "ref") -> DataFrame:
+    """``_ref, _slices``: references named by a large share of all records, ``SLICES`` at most."""
+    counts = records.groupBy(J.first(F.col(ref)).alias("_ref")).agg(F.count(F.lit(1)).alias("n"))
+    total = records.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return counts.where(F.col("n") * SLICES >= total).select("_ref", F.ceil(F.col("n") * SLICES / total).cast("int").alias("_slices"))
 
 
-def join_targets(records: DataFrame, targets_df: DataFrame, ref: str = "ref") -> DataFrame:
+def join_targets(records: DataFrame, targets_df: DataFrame, ref: str = "ref", record_id: str = "sanction_id") -> DataFrame:
     """Inner equi-join from each record's first reference to target ``entity_id``.
 
-    Repeated target ids multiply rows; dangling references drop.  The join is a
-    shuffle join on both sides (both grow with the store); a reference named by
-    a large share of records is split across tasks by adaptive skew handling.
+    Repeated target ids multiply rows; dangling references drop.  Both sides
+    grow with the store, so both are shuffled.  Records of a reference that many
+    name are dealt into slices, and its target is given to each: no task gets
+    more than a small share of the records, and an aggregation by target that
+    follows combines the slices before it brings them together.
     """
-    keyed = records.withColumn("_ref", J.first(F.col(ref)))
-    return keyed.join(targets_df, keyed["_ref"] == targets_df["entity_id"], "inner").drop("_ref")
+    frequent = F.broadcast(frequent_references(records, ref))
+    keyed = records.withColumn("_ref", J.first(F.col(ref))).where(F.col("_ref").isNotNull()).join(frequent, "_ref", "left")
+    dealt = keyed.withColumn("_slice", F.when(F.col("_slices") > 1, F.pmod(F.xxhash64(record_id), F.col("_slices"))).otherwise(0).cast("int")).drop("_slices")
+    given = targets_df.join(frequent.withColumnRenamed("_ref", "entity_id"), "entity_id", "left")
+    given = given.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))).drop("_slices")
+    return dealt.join(given, (F.col("_ref") == F.col("entity_id")) & (dealt["_slice"] == given["_slice"])).drop("_ref", "_slice")
 
 
 def first_value(col: str | Column) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from entityscope.functions.labels import TYPE_COLUMNS_DE
 from entityscope.operators.summary import PERIODS
 from entityscope.params import DEFAULT_PARAMS, ReportParams
+from entityscope.sources.typed_documents import read_documents
 from entityscope.plans.facts import FACT_COLUMNS, scoped
-from entityscope.plans.publish import report_frames, write_outputs
+from entityscope.plans.publish import read_published, report_frames, write_outputs
 from entityscope.plans.reports import summary_rows
 from entityscope.session import cut_lineage, source_key, work_path
 from entityscope.sources import tables
@@ -113,14 +114,23 @@ def consistency_checks(frames: dict[str, DataFrame], summary: DataFrame) -> Data
     return reduce(DataFrame.unionByName, checks)
 
 
+def check_outputs(spark: SparkSession, out_dir: str, summary: DataFrame) -> DataFrame:
+    """The laws over the files of one run, as a reader of them sees them."""
+    frames = read_published(spark, out_dir)
+    for name in ("timeline", "by_type_en", "by_type_de"):
+        wide = frames[name]
+        frames[name] = wide.select("start", *(F.col(f"`{c}`").cast("bigint").alias(c) for c in wide.columns if c != "start"))
+    frames["by_origin"] = frames["by_origin"].na.fill("")
+    return cut_lineage(consistency_checks(frames, summary))
+
+
 def report_consistency_checks(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS,
                               out_dir: str | None = None, fail: bool = True) -> DataFrame:
     """Publish one run's outputs, check them against each other, and fail on any broken law."""
-    store = tables.read_store(spark, tables_dir)
-    facts = cut_lineage(scoped(store, params).select(*FACT_COLUMNS))
-    frames = report_frames(facts, tables.read_authority_codes(spark, tables_dir), params)
-    write_outputs(frames, out_dir or work_path(spark, "checked_reports", source_key(tables_dir)))
-    result = cut_lineage(consistency_checks(frames, summary_rows(facts, params)))
+    out = out_dir or work_path(spark, "checked_reports", source_key(tables_dir))
+    facts = cut_lineage(scoped(read_documents(spark, tables_dir), params).select(*FACT_COLUMNS))
+    write_outputs(report_frames(facts, tables.read_authority_codes(spark, tables_dir), params), out)
+    result = check_outputs(spark, out, summary_rows(facts, params))
     failed = result.where(~F.col("passed")).collect()
     if fail and failed:
         raise ReportCheckError("; ".join(f"{r.check}: {r.detail}" for r in failed))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityscope.functions.json import first
@@ -25,7 +25,10 @@ from entityscope.operators.lookup import with_lookup
 from entityscope.operators.summary import PERIODS, dimension_rank, period_summary_rows
 from entityscope.params import DEFAULT_PARAMS, ReportParams, ts_lit
 from entityscope.plans.facts import joined_facts, scoped
-from entityscope.sources.tables import read_authority_codes, read_store
+from entityscope.session import cut_lineage, source_key, work_path
+from entityscope.sources.sinks import publish_json_object
+from entityscope.sources.tables import read_authority_codes
+from entityscope.sources.typed_documents import read_documents
 
 DETAIL_COLUMNS = ("name", "category_en", "category_de", "start", "end", "authority", "sourceurl")
 
@@ -62,13 +65,13 @@ def detail_rows(facts: DataFrame, codes: DataFrame, params: ReportParams) -> Dat
 def detail_table(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Deduplicated display table of scoped sanctions: clean target name, category
     in English and German, start and end day, issuer label and source link."""
-    facts = scoped(read_store(spark, tables_dir), params)
+    facts = scoped(read_documents(spark, tables_dir), params)
     return detail_rows(facts, read_authority_codes(spark, tables_dir), params)
 
 
 def authority_labels(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Issuer display label for every (authority list, issuer country) among scoped facts."""
-    facts = scoped(read_store(spark, tables_dir), params).select(
+    facts = scoped(read_documents(spark, tables_dir), params).select(
         join_by_length(F.col("authority")).alias("authority"), "origin"
     ).distinct()
     codes = read_authority_codes(spark, tables_dir)
@@ -81,13 +84,13 @@ def authority_labels(spark: SparkSession, tables_dir: str, params: ReportParams
 
 def latinized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, Latin-script, title-cased name of every caption of a target named by a record."""
-    captions = joined_facts(read_store(spark, tables_dir)).select(F.col("name").alias("caption")).distinct()
+    captions = joined_facts(read_documents(spark, tables_dir)).select(F.col("name").alias("caption")).distinct()
     return captions.select("caption", clean_name(F.col("caption")).alias("name"))
 
 
 def target_country_labels(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Each scoped target's country list as display text, shortest code first."""
-    pairs = scoped(read_store(spark, tables_dir), params).select("entity_id", "countries").distinct()
+    pairs = scoped(read_documents(spark, tables_dir), params).select("entity_id", "countries").distinct()
     return pairs.select("entity_id", join_by_length(F.col("countries")).alias("countries"))
 
 
@@ -97,27 +100,35 @@ def recent_facts(facts: DataFrame, params: ReportParams) -> DataFrame:
     return facts.where(is_recent(F.col("start"), params))
 
 
+def recent_counts(facts: DataFrame, params: ReportParams, key: Column) -> DataFrame:
+    """``day, key, n``: recent facts per day and key, stored: a cross-tab takes its columns and its cells from it."""
+    counts = recent_facts(facts, params).groupBy(F.to_date("start").alias("day"), key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    return cut_lineage(counts.where(F.col("key").isNotNull()))
+
+
+def cross_tab(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per day with a column of counts for each of ``keys``, null where there is none."""
+    cells = [F.sum(F.when(F.col("key") == k, F.col("n"))).alias(k) for k in keys]
+    return counts.groupBy("day").agg(*cells)
+
+
 def by_type_rows(facts: DataFrame, params: ReportParams, days: int = 10) -> DataFrame:
     """Latest ``days`` days with recent facts, counted by type bucket.
 
-    Only buckets that occur among all recent rows become columns; finding them
-    is a one-row aggregate.  Daily counts come from one partial aggregation, and
-    the newest days are a top-k over at most one row per day.
+    Only buckets that occur among all recent rows become columns.
     """
-    recent = recent_facts(facts, params).withColumn("bucket", bucket_category(F.col("schema"), TYPE_BUCKETS))
-    present = recent.agg(*[F.max(F.col("bucket") == b).alias(b) for b in TYPE_COLUMNS]).first()
-    columns = [b for b in TYPE_COLUMNS if present is not None and present[b]]
+    counts = recent_counts(facts, params, bucket_category(F.col("schema"), TYPE_BUCKETS))
+    present = {r[0] for r in counts.select("key").distinct().collect()}
+    columns = [b for b in TYPE_COLUMNS if b in present]
     if not columns:
-        return recent.select(F.to_date("start").alias("start")).limit(0)
-    daily = recent.groupBy(F.to_date("start").alias("start")).agg(
-        *[F.count_if(F.col("bucket") == b).alias(b) for b in columns]
-    )
+        return counts.select(F.col("day").alias("start")).limit(0)
+    daily = cross_tab(counts, columns).na.fill(0).withColumnRenamed("day", "start")
     return daily.orderBy(F.col("start").desc()).limit(days)
 
 
 def recent_by_type(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Latest ten days with recent scoped sanctions, counted as Company, Other and Person."""
-    return by_type_rows(scoped(read_store(spark, tables_dir), params), params)
+    return by_type_rows(scoped(read_documents(spark, tables_dir), params), params)
 
 
 def german_headers(wide: DataFrame) -> DataFrame:
@@ -138,16 +149,12 @@ def by_origin_rows(facts: DataFrame, params: ReportParams) -> DataFrame:
     origins in ascending order.  With no issuing country there is no column to
     carry an icon, so the result has no rows.
     """
-    recent = recent_facts(facts, params).where(F.col("origin").isNotNull())
-    origins = [r[0] for r in recent.select("origin").distinct().orderBy("origin").collect()]
+    counts = recent_counts(facts, params, F.col("origin"))
+    origins = [r[0] for r in counts.select("key").distinct().orderBy("key").collect()]
     if not origins:
-        return recent.select(F.lit("").alias("start")).limit(0)
-    daily = recent.groupBy(F.to_date("start").alias("day")).pivot("origin", origins).agg(F.count(F.lit(1)))
-    cells = [
-        F.when(F.col(f"`{o}`") > 0, count_to_text(F.col(f"`{o}`"))).otherwise(F.lit("")).alias(o)
-        for o in origins
-    ]
-    body = daily.select(F.col("day").cast("string").alias("start"), *cells)
+        return counts.select(F.lit("").alias("start")).limit(0)
+    cells = [count_to_text(F.col(f"`{o}`")).alias(o) for o in origins]
+    body = cross_tab(counts, origins).select(F.col("day").cast("string").alias("start"), *cells)
     icons = body.sparkSession.range(1).select(
         F.lit("").alias("start"), *[origin_icon(F.lit(o), params.base_url).alias(o) for o in origins]
     )
@@ -156,7 +163,7 @@ def by_origin_rows(facts: DataFrame, params: ReportParams) -> DataFrame:
 
 def recent_by_origin(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Every recent day by issuing country, as text cells under an icon row."""
-    return by_origin_rows(scoped(read_store(spark, tables_dir), params), params)
+    return by_origin_rows(scoped(read_documents(spark, tables_dir), params), params)
 
 
 # ---------------------------------------------------------------- summary
@@ -168,7 +175,7 @@ def summary_rows(facts: DataFrame, params: ReportParams) -> DataFrame:
 def period_summary(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Rows, distinct targets, and per-issuer and per-type rows of scoped facts for
     the old, recent and whole periods."""
-    return summary_rows(scoped(read_store(spark, tables_dir), params), params)
+    return summary_rows(scoped(read_documents(spark, tables_dir), params), params)
 
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -203,11 +210,19 @@ def summary_document_row(summary: DataFrame, params: ReportParams, keys=(), cloc
     )
 
 
-def summary_document(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    """The period summary as one document: old, recent and all maps and the run time."""
+def summary_of(spark: SparkSession, tables_dir: str, params: ReportParams) -> DataFrame:
+    """The period summary as one row: old, recent and all maps and the run time."""
     return summary_document_row(period_summary(spark, tables_dir, params), params)
 
 
+def summary_document(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS,
+                     out_dir: str | None = None) -> DataFrame:
+    """The period summary as one document, written as a JSON object for the web page and returned."""
+    document = cut_lineage(summary_of(spark, tables_dir, params))
+    publish_json_object(document, out_dir or work_path(spark, "summary", source_key(tables_dir)))
+    return document
+
+
 # Headline numbers on the page: (period, key) pairs read from the summary maps.
 HEADLINE_METRICS = (
     ("recent", "sanctions"), ("all", "sanctions"), ("recent", "Person"), ("recent", "Company"),
@@ -235,7 +250,7 @@ def headline_rows(document: DataFrame) -> DataFrame:
 
 def headline_figures(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """The fifteen headline numbers of the page, each 0 when its key is missing."""
-    return headline_rows(summary_document(spark, tables_dir, params))
+    return headline_rows(summary_of(spark, tables_dir, params))
 
 
 # ---------------------------------------------------------------- audit
@@ -245,7 +260,7 @@ FUNNEL_STAGES = ("joined", "active", "scoped", "recent")
 
 def funnel_counts(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Rows left after each stage of the reporting job, from one aggregation."""
-    facts = joined_facts(read_store(spark, tables_dir))
+    facts = joined_facts(read_documents(spark, tables_dir))
     active = in_force(F.col("start"), F.col("end"), ts_lit(params.as_of))
     scoped_cond = active & F.coalesce(F.array_contains("countries", F.lit(params.country)), F.lit(False)) & F.coalesce(
         F.col("start") > ts_lit(params.since), F.lit(False)

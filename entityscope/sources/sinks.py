@@ -38,6 +38,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and time of change of every file at or below ``path``."""
+    fs, p = _fs(spark, path)
+    found, listing = [], fs.listFiles(p, True)
+    while listing.hasNext():
+        status = listing.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself (staging space), if present."""
     fs, p = _fs(spark, path)
@@ -64,12 +74,13 @@ def _replace(spark: SparkSession, tmp: str, final: str) -> None:
             raise IOError(f"cannot publish {final}")
 
 
-def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, single_file: bool = False) -> None:
+def publish(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, single_file: bool = False,
+            partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` to ``path`` in ``fmt``, replacing any previous copy whole."""
     spark = df.sparkSession
     tmp = path.rstrip("/") + f".tmp-{uuid.uuid4().hex}"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").format(fmt).options(**(options or {})).save(tmp)
+    out.write.mode("errorifexists").format(fmt).options(**(options or {})).partitionBy(*partition_by).save(tmp)
     _replace(spark, tmp, path)
 
 
