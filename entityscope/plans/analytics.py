@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entityscope.functions.dates import month_end, whole_days
-from entityscope.functions.json import string_list
 from entityscope.functions.labels import TYPE_BUCKETS, bucket_category
 from entityscope.functions.text import clean_name, name_key
 from entityscope.operators.calendar import monthly_counts
-from entityscope.operators.documents import documents
+from entityscope.operators.documents import TARGET_KINDS
 from entityscope.operators.graph import shortest_reach
-from entityscope.operators.intervals import is_old, is_recent, scope
+from entityscope.operators.intervals import aimed_at, is_recent, scope
 from entityscope.operators.summary import PERIODS, flag_periods
 from entityscope.params import DEFAULT_PARAMS, ReportParams, ts_lit
 from entityscope.plans.facts import joined_facts, scoped
-from entityscope.sources.tables import read_store
-
-TARGET_KINDS = ("Person", "Company", "Organization", "LegalEntity", "Vessel", "Airplane")
-
+from entityscope.sources.typed_documents import read_documents
 
 def _scoped(spark, tables_dir, params):
-    return scoped(read_store(spark, tables_dir), params)
+    return scoped(read_documents(spark, tables_dir), params)
 
 
 # ---------------------------------------------------------------- per target
@@ -97,6 +93,46 @@ def new_targets_by_issuer_month(spark: SparkSession, tables_dir: str, params: Re
     )
 
 
+def issuer_response_times(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """How long each issuing country takes to follow another one that listed a target first.
+
+    A target holds one day per issuer, so what is gathered for it is bounded by
+    the number of issuing countries.  The median is exact: it needs one count
+    for each number of days.
+    """
+    facts = _scoped(spark, tables_dir, params).where(F.col("origin").isNotNull())
+    days = facts.groupBy("entity_id", "origin").agg(F.to_date(F.min("start")).alias("day"))
+    shared = days.groupBy("entity_id").agg(F.min("day").alias("first"), F.collect_list(F.struct("origin", "day")).alias("listed")).where(F.size("listed") > 1)
+    lags = shared.select(F.inline("listed"), "first").withColumn("lag", F.date_diff("day", "first"))
+    return lags.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("targets"), F.count_if(F.col("lag") == 0).alias("led"),
+        F.median(F.when(F.col("lag") > 0, F.col("lag"))).alias("median_days"),
+    )
+
+
+FOREVER = "9999-12-31 23:59:59.999999"
+
+
+def sanctioned_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken periods during which each target was under sanction by anyone.
+
+    Facts with the same times are counted first, so the ordered pass over a
+    target's facts depends on how many different times it has, not on how many
+    records name it.
+    """
+    facts = joined_facts(read_documents(spark, tables_dir)).where("start is not null and (end is null or end > start)")
+    spans = facts.groupBy("entity_id", "start", "end").agg(F.count(F.lit(1)).alias("facts"), F.collect_set("origin").alias("issuers"))
+    until = F.coalesce("end", F.lit(FOREVER).cast("timestamp_ntz"))
+    by_start = Window.partitionBy("entity_id").orderBy("start", until)
+    covered = F.max(until).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spans.withColumn("begins", F.when(F.col("start") <= covered, 0).otherwise(1))
+    numbered = begins.withColumn("period", F.sum("begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("entity_id", "period").agg(
+        F.min("start").alias("start"), F.when(~F.bool_or(F.col("end").isNull()), F.max("end")).alias("end"), F.sum("facts").alias("facts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("issuers")))).alias("issuers"),
+    ).drop("period")
+
+
 # ---------------------------------------------------------------- breakdowns
 
 def program_counts(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
@@ -121,7 +157,7 @@ def dataset_coverage(spark: SparkSession, tables_dir: str, params: ReportParams
 
 
 def _in_force_any_country(spark, tables_dir, params):
-    return scope(joined_facts(read_store(spark, tables_dir)), params, country=False)
+    return scope(joined_facts(read_documents(spark, tables_dir)), params, country=False)
 
 
 def scope_by_country(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
@@ -144,6 +180,27 @@ def issuer_by_target_country(spark: SparkSession, tables_dir: str, params: Repor
     )
 
 
+def country_scope_misses(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS, alpha3: str = "rus") -> DataFrame:
+    """Facts in force that the country filter misses, because the target's country is spelled differently or only its flag names it."""
+    facts = scope(joined_facts(read_documents(spark, tables_dir), "flag"), params, country=False)
+    missed = facts.where(~aimed_at(F.col("countries"), params.country))
+
+    def meant(values: str) -> Column:
+        plain = lambda v: F.translate(F.regexp_replace(v, r"(?U)^\s+|\s+$", ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+        return F.coalesce(F.filter(values, lambda v: plain(v).isin(params.country, alpha3)), F.array().cast("array<string>"))
+
+    found = missed.select("entity_id", meant("countries").alias("spelled"), meant("flag").alias("flagged"))
+    causes = found.select(
+        "entity_id", F.when(F.size("spelled") > 0, "spelling").when(F.size("flagged") > 0, "flag").alias("cause"),
+        F.when(F.size("spelled") > 0, F.col("spelled")).otherwise(F.col("flagged")).alias("written"),
+    ).where(F.col("cause").isNotNull())
+    # Targets repeat the same lists in each of their facts, so these are counted before they are put together.
+    lists = causes.groupBy("entity_id", "cause", "written").agg(F.count(F.lit(1)).alias("facts"))
+    return lists.groupBy("entity_id", "cause").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("written")))).alias("written"), F.sum("facts").alias("facts")
+    )
+
+
 def expiring_soon(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS, days: int = 90) -> DataFrame:
     """Scoped facts that lapse within ``days`` days after the clock."""
     as_of = ts_lit(params.as_of)
@@ -171,7 +228,7 @@ def in_force_daily_series(spark: SparkSession, tables_dir: str, params: ReportPa
     """
     first_day = F.date_add(F.to_date(ts_lit(params.since)), 1)
     last_day = F.to_date(ts_lit(params.as_of))
-    facts = scope(joined_facts(read_store(spark, tables_dir)), params, active=False)
+    facts = scope(joined_facts(read_documents(spark, tables_dir)), params, active=False)
     spans = facts.select(
         "entity_id",
         F.date_add(F.to_date("start"), 1).alias("lo"),
@@ -262,7 +319,7 @@ def approx_frequent_targets(spark: SparkSession, tables_dir: str, share: float =
     halfway between ``share`` and ``share / 2``, so every target at or above
     ``share`` appears and none below half of it does.
     """
-    facts = joined_facts(read_store(spark, tables_dir))
+    facts = joined_facts(read_documents(spark, tables_dir))
     top = int(round(2 / share))
     sketch = facts.agg(
         F.count(F.lit(1)).alias("n"),
@@ -280,7 +337,7 @@ def approx_frequent_targets(spark: SparkSession, tables_dir: str, share: float =
 
 def possible_duplicate_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of distinct target ids whose names agree after latinising."""
-    docs = documents(read_store(spark, tables_dir), keep=("id",)).where(F.col("schema").isin(list(TARGET_KINDS)))
+    docs = read_documents(spark, tables_dir).where(F.col("schema").isin(list(TARGET_KINDS)))
     keyed = docs.select(name_key(F.col("caption")).alias("name_key"), "id", "schema").where(F.col("name_key").isNotNull()).distinct()
     groups = keyed.groupBy("name_key").agg(
         F.array_sort(F.collect_set("id")).alias("ids"), F.array_sort(F.collect_set("schema")).alias("schemas")
@@ -290,8 +347,8 @@ def possible_duplicate_targets(spark: SparkSession, tables_dir: str) -> DataFram
 
 def ownership_exposure(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Entities owned directly or through ownership chains by a scoped target, with the shortest chain."""
-    store = read_store(spark, tables_dir)
-    roots = scoped(store, params).select(F.col("entity_id").alias("root"))
-    ownership = documents(store, {"owner": "owner", "asset": "asset"}, keep=()).where(F.col("schema") == "Ownership")
+    docs = read_documents(spark, tables_dir)
+    roots = scoped(docs, params).select(F.col("entity_id").alias("root"))
+    ownership = docs.where(F.col("schema") == "Ownership")
     edges = ownership.select(F.explode("owner").alias("src"), "asset").select("src", F.explode("asset").alias("dst"))
-    return shortest_reach(roots, edges).withColumnRenamed("depth", "depth")
+    return shortest_reach(roots, edges)
