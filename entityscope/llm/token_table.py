@@ -41,8 +41,7 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     if by_id:
-        order = F.col("doc_id"), F.xxhash64("text")
-        docs = docs.repartitionByRange(*order).sortWithinPartitions(*order, "text")
+        docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], np.int32)
