@@ -17,7 +17,6 @@ from entityscope.llm.term_matrix import row_totals, term_matrix
 
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_UPPER_PERCENT = 200, 50, 3
 MARKUP = "#$%&*|"
-COUNTS = ["n", "good", "toxic"]
 
 
 def letters(failures: dict[str, Column]) -> Column:
@@ -36,17 +35,22 @@ def filter_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels counts as good or toxic if one of them says so.
     """
     text = F.coalesce("text", F.lit(""))
-    upper = F.char_length(text) - F.char_length(F.translate(text, ASCII_UPPER, ""))
-    by_text = letters({"C": 100 * upper > MAX_UPPER_PERCENT * F.char_length(text), "D": F.translate(text, MARKUP, "") != text})
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"), by_text.alias("by_text"), F.sha2(text, 256).alias("digest"))
-    totals = row_totals(term_matrix(docs, row))
-
-    by_words = letters({"A": F.col("n_words") < MIN_WORDS, "B": 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words")})
+    row = F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"),
+        F.char_length(text).alias("n_chars"), F.sha2(text, 256).alias("digest"),
+    )
+    totals = row_totals(term_matrix(docs, row, {"n_upper": ASCII_UPPER, "n_markup": MARKUP}))
+    failures = {
+        "A": F.col("n_words") < MIN_WORDS,
+        "B": 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"),
+        "C": 100 * F.col("n_upper") > MAX_UPPER_PERCENT * F.col("n_chars"),
+        "D": F.col("n_markup") > 0,
+    }
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.coalesce(F.max((F.col("quality") == 1).cast("int")), F.lit(0)).alias("good"), F.coalesce(F.max((F.col("toxic") == 1).cast("int")), F.lit(0)).alias("toxic")
     )
     kind = ["part", "fails", "good", "toxic"]
-    flagged = totals.join(marks, "doc_id", "left").na.fill(0, ["good", "toxic"]).withColumn("fails", F.concat(by_words, "by_text"))
+    flagged = totals.join(marks, "doc_id", "left").na.fill(0, ["good", "toxic"]).withColumn("fails", letters(failures))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first")
     alike = stored(flagged.groupBy("digest", *kind).agg(F.count("*").alias("n"), first), "alike")
 

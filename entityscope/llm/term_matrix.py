@@ -10,11 +10,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from entityscope.llm.common import small_batches, stored
 
-SHARD_ROWS = 4000
+SHARD_ROWS = 2000
 
 
 def one_list(values: pa.Array) -> pa.Array:
@@ -33,7 +32,13 @@ def count_words(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.nd
     return list(place), np.searchsorted(cells, np.arange(len(split) + 1) * width), cells % width, counts
 
 
-def local_shards(docs: DataFrame, row: Column) -> DataFrame:
+def count_symbols(texts: list[str | None], symbols: str) -> pa.Array:
+    """How many characters of each text are in ``symbols``, which are all ASCII."""
+    data, gone = [(t or "").encode() for t in texts], symbols.encode()
+    return pa.array([len(d) - len(d.translate(None, gone)) for d in data], pa.int64())
+
+
+def local_shards(docs: DataFrame, row: Column, symbols: dict[str, str]) -> DataFrame:
     """Shards of up to ``SHARD_ROWS`` documents whose columns are places in the shard's own ``words``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,45 +48,44 @@ def local_shards(docs: DataFrame, row: Column) -> DataFrame:
                 part = batch.slice(at, SHARD_ROWS)
                 words, *arrays = count_words(part["text"].to_pylist())
                 lists = [one_list(pa.array(a, pa.int32())) for a in arrays]
-                rows = one_list(pa.concat_arrays([part["row"]]))
+                fields = [*part["row"].flatten(), *(count_symbols(part["text"].to_pylist(), chars) for chars in symbols.values())]
+                rows = one_list(pa.StructArray.from_arrays(fields, kept))
                 yield pa.record_batch([pa.array([number]), rows, *lists, one_list(pa.array(words, pa.string()))], names)
                 number += 1
 
     source = docs.select("text", row.alias("row"))
-    kind = source.schema["row"].dataType.simpleString()
+    fields = [(f.name, f.dataType.simpleString()) for f in source.schema["row"].dataType] + [(name, "bigint") for name in symbols]
+    kept, kind = [name for name, _ in fields], "struct<" + ",".join(f"`{name}`: {of}" for name, of in fields) + ">"
     names = ["shard", "rows", "starts", "columns", "counts", "words"]
     schema = f"shard long, rows array<{kind}>, starts array<int>, columns array<int>, counts array<int>, words array<string>"
     with small_batches(docs.sparkSession, SHARD_ROWS):
         return stored(source.mapInArrow(build, schema), "shards")
 
 
-def dictionary_terms(shards: DataFrame) -> DataFrame:
-    """``shard, column, word, term``: one number for each word, the same in all shards.
-
-    A word comes once for each shard at most, so that no word gathers many rows.
-    """
-    words = shards.select("shard", F.posexplode("words").alias("column", "word"))
-    numbered = words.withColumn("place", F.monotonically_increasing_id())
-    return numbered.select("shard", "column", "word", F.min("place").over(Window.partitionBy("word")).alias("term"))
+def dictionary(shards: DataFrame) -> DataFrame:
+    """``term, word``: every word of the shards with its number."""
+    return shards.select(F.explode("words").alias("word")).distinct().select(F.xxhash64("word").alias("term"), "word")
 
 
-def term_matrix(docs: DataFrame, row: Column) -> DataFrame:
-    """``shard, rows, starts, terms, counts``: compressed sparse rows of word counts.
+def term_matrix(docs: DataFrame, row: Column, symbols: dict[str, str] | None = None) -> DataFrame:
+    """``shard, rows, starts, terms, counts, words``: compressed sparse rows of word counts.
 
     Words stand between ASCII blanks; ``row`` is a struct of what to keep of
     each document.  The cells of the i-th of ``rows`` are those from
-    ``starts[i]`` up to ``starts[i + 1]`` of ``terms`` (numbers of words, the
-    same in all shards) and ``counts``.  A null or blank text has no cells.
+    ``starts[i]`` up to ``starts[i + 1]`` of ``terms`` and ``counts``.  A term is
+    the number of a word in the dictionary of all shards, a 64-bit hash, so that
+    shards need not exchange their words to agree on it.  Cells are counted word
+    by word, so two words of one number would still be two cells.  A null or
+    blank text has no cells.  For each entry of ``symbols``, the row also holds
+    the number of such characters.
     """
-    shards = local_shards(docs, row)
-    cells = dictionary_terms(shards).groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("column", "term"))).alias("own"))
-    joined = shards.join(cells.select("shard", F.col("own.term").alias("own")), "shard", "left")
-    return joined.select("shard", "rows", "starts", F.expr("transform(columns, c -> own[c])").alias("terms"), "counts")
+    shards = local_shards(docs, row, symbols or {})
+    return shards.select("shard", "rows", "starts", F.expr("transform(columns, c -> xxhash64(words[c]))").alias("terms"), "counts", "words")
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """The columns of ``row`` for each document, its number of words and of distinct words."""
     of_row = """transform(rows, (r, i) -> struct(r as row,
         aggregate(slice(counts, starts[i] + 1, starts[i + 1] - starts[i]), 0L, (n, c) -> n + c) as n_words,
-        cast(starts[i + 1] - starts[i] as long) as n_distinct))"""
+        cast(size(slice(terms, starts[i] + 1, starts[i + 1] - starts[i])) as long) as n_distinct))"""
     return matrix.select(F.inline(F.expr(of_row))).select("row.*", "n_words", "n_distinct")

@@ -7,7 +7,7 @@ from itertools import permutations
 
 from entityscope.llm.filter_audit import audit_orders, filter_failures
 from entityscope.llm.ngram_join import ngram_groups
-from entityscope.llm.term_matrix import dictionary_terms, local_shards, row_totals, term_matrix
+from entityscope.llm.term_matrix import dictionary, row_totals, term_matrix
 from pyspark.sql import functions as F
 
 
@@ -56,7 +56,7 @@ def test_groups_of_edited_copies(spark):
 
 def test_matrix_holds_all_words(docs, no_docs, rows):
     key = F.struct("doc_id", F.col("text"))
-    terms = {r["term"]: r["word"] for r in dictionary_terms(local_shards(docs, key)).collect()}
+    terms = {r["term"]: r["word"] for r in dictionary(term_matrix(docs, key)).collect()}
     assert len(terms) == len(set(terms.values())) == len({w for r in rows for w in (r[1] or "").split()})
     got = Counter()
     for shard in term_matrix(docs, key).collect():
