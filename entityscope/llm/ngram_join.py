@@ -6,8 +6,8 @@ share in all.  So sets are joined on their first n-grams only, and most n-grams
 that come first occur in one set and join with nothing.
 
 Equal sets are one node.  Of the nodes that share an n-gram, all are first
-compared with the one in which it comes earliest, which in a group of edited
-copies is the text they come from.  Only pairs that this leaves in different
+compared with the one that has the fewest n-grams of its own, which in a group
+of edited copies is the text they come from.  Only pairs that this leaves in different
 components are formed after that: links inside a component change nothing.
 """
 
@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from entityscope.llm.common import stored, text_key
+from entityscope.llm.common import small_batches, stored, text_key
 from entityscope.llm.components import connected_components
 from entityscope.llm.shingles import mix, shingle_sets
 
-SLICE_ROWS = 1000
+SLICE_ROWS, PAIR_ROWS = 1000, 200
 CUTS = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
 
 
@@ -34,13 +34,17 @@ def as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(a) for a in arrays])), pa.int32()), pa.array(flat))
 
 
-def prefix_length(n: int, percent: int) -> int:
-    """How many of its first n-grams a set of ``n`` must be known by, so that no similar set is missed."""
-    return n - -(-percent * n // 100) + 1
+def sample_length(n: int, percent: int) -> int:
+    """How many of its n-grams a set of ``n`` is first known by.
+
+    A similar set lacks at most ``n - ceil(percent * n / 100)`` of them, so of
+    these, at least a twentieth of the set and one are held by others too.
+    """
+    return n - -(-percent * n // 100) + 1 + -(-n // 20)
 
 
 def described_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, text_key, n_shingles, d1, d2, first``: size and 128-bit digest of each set, and its prefix by hash."""
+    """``doc_id, text_key, n_shingles, d1, d2, first``: size and 128-bit digest of each set, and its first n-grams by hash."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,7 +52,7 @@ def described_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 part = batch.slice(at, SLICE_ROWS)
                 sets = shingle_sets(part["text"].to_pylist(), size)
                 digests = [pa.array([int(mix(s, k).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()) for k in (1, 2)]
-                first = as_lists([s[: prefix_length(len(s), percent)] for s in sets])
+                first = as_lists([s[: sample_length(len(s), percent)] for s in sets])
                 counts = pa.array([len(s) for s in sets], pa.int64())
                 yield pa.record_batch([part["doc_id"], part["text_key"], counts, *digests, first], ["doc_id", "text_key", "n_shingles", "d1", "d2", "first"])
 
@@ -70,15 +74,17 @@ def full_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``x, node, n, pos``: the n-grams in the prefix of each set that other sets hold too, and their places from 0.
+    """``x, node, n, own, pos``: the n-grams in the prefix of each set that other sets hold too, and their places from 0.
 
-    N-grams of one set only come first in the order.  They are counted in the
-    places but not listed.
+    N-grams of one set only come first in the order.  They are counted in
+    ``own`` and in the places but not listed.
     """
     grams = sets.select("node", "n", F.explode("codes").alias("x"))
     common = grams.groupBy("x").agg(F.count("*").alias("df")).where("df > 1")
-    from_last = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("df"), F.desc("x")))
-    placed = grams.join(common, "x").select("x", "node", "n", (F.col("n") - from_last).alias("pos"))
+    of_set = Window.partitionBy("node").orderBy(F.desc("df"), F.desc("x"))
+    shared = F.count("*").over(of_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    places = (F.col("n") - shared).alias("own"), (F.col("n") - F.row_number().over(of_set)).alias("pos")
+    placed = grams.join(common, "x").select("x", "node", "n", *places)
     return placed.where(f"pos <= n - ceil({percent} * n / 100)")
 
 
@@ -105,7 +111,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     codes = [sets.select(F.col("node").alias(side), F.col("codes").alias(f"codes_{side}")) for side in ("a", "b")]
-    return pairs.select("a", "b").join(codes[0], "a").join(codes[1], "b").select("a", "b", "codes_a", "codes_b").mapInArrow(verify, "a long, b long")
+    both = pairs.select("a", "b").join(codes[0], "a").join(codes[1], "b").select("a", "b", "codes_a", "codes_b")
+    with small_batches(sets.sparkSession, PAIR_ROWS):
+        return stored(both.mapInArrow(verify, "a long, b long"), "similar-pairs")
 
 
 def can_be_similar(percent: int) -> str:
@@ -116,8 +124,8 @@ def can_be_similar(percent: int) -> str:
 def linked_components(sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` for each set that is similar to another, directly or over others."""
     prefixes = stored(rare_first_prefixes(sets, percent), "prefixes")
-    earliest = F.min(F.struct("pos", "node", "n")).alias("hub")
-    hubs = prefixes.groupBy("x").agg(earliest, F.count("*").alias("members")).where("members > 1")
+    plainest = F.min(F.struct("own", "node", "n", "pos")).alias("hub")
+    hubs = prefixes.groupBy("x").agg(plainest, F.count("*").alias("members")).where("members > 1")
     hubs = hubs.select("x", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.pos").alias("pos_b"))
     with_hub = prefixes.join(hubs, "x").where("node != b").where(can_be_similar(percent))
     pairs = stored(with_hub.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), "pairs")
@@ -130,7 +138,7 @@ def linked_components(sets: DataFrame, percent: int) -> DataFrame:
     smaller = left.where(f"{100 + percent} * (n - pos) >= {2 * percent} * n")
     across = smaller.join(right, "x").where("c != c_b and (n < n_b or n = n_b and node < b)").where(can_be_similar(percent))
     late = across.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = stored(similar_pairs(late, sets, percent), "late-links")
+    links = similar_pairs(late, sets, percent)
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
@@ -146,13 +154,18 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     docs = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     described = stored(described_sets(docs, size, percent), "described-sets")
     holder = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("holder")
-    nodes = described.where("n_shingles > 0").groupBy("d1", "d2").agg(holder, F.min("first").alias("first"))
-    nodes = stored(nodes.select(F.col("d1").alias("node"), "d1", "d2", F.col("holder.doc_id").alias("id"), F.col("holder.text_key").alias("key"), "first"), "nodes")
-
-    # Sets whose prefix by hash shares nothing have no partner; the others are put in the order of rarity.
-    first = nodes.select("node", F.explode("first").alias("x"))
-    partners = first.join(first.groupBy("x").agg(F.count("*").alias("held")).where("held > 1"), "x").select("node").distinct()
-    wanted = nodes.join(partners, "node", "left_semi").select("node", "id", "key")
+    equal = described.where("n_shingles > 0").withColumnRenamed("d1", "node").groupBy("node", "d2")
+    nodes = equal.agg(holder, F.min("n_shingles").alias("n"))
+    nodes = stored(nodes.select("node", F.col("node").alias("d1"), "d2", F.col("holder.doc_id").alias("id"), F.col("holder.text_key").alias("key"), "n"), "nodes")
+
+    # A set with too many n-grams of its own has no partner; the others are put in the order of rarity.
+    first = equal.agg(F.min("first").alias("first")).select("node", F.explode("first").alias("x"))
+    common = first.groupBy("x").agg(F.count("*").alias("held")).where("held > 1").select("x")
+    shared = first.join(common, "x").groupBy("node").agg(F.count("*").alias("shared"))
+    own_at_most = F.col("n") - F.ceil(percent * F.col("n") / 100)
+    sampled = F.least("n", own_at_most + 1 + F.ceil(F.col("n") / 20))
+    partners = nodes.join(shared, "node").where(F.col("shared") >= sampled - own_at_most)
+    wanted = stored(partners.select("node", "id", "key"), "wanted")  # of known size, so that a small one is broadcast
     held = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
     sets = stored(full_sets(held.groupBy("node").agg(F.min("text").alias("text")), size), "sets")
     components = linked_components(sets, percent)
