@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityscope.llm.common import keep_once, new_folder, read_corpus
+from entityscope.llm.common import keep_once, read_corpus
+from entityscope.session import new_folder
 from entityscope.llm.decontamination import with_passages
 from entityscope.llm.language_id import UNKNOWN, language_of, language_samples
 from entityscope.llm.near_duplicates import near_duplicates

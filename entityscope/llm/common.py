@@ -1,15 +1,13 @@
-"""Shared helpers: reading corpus tables and keeping intermediate tables in the shared folder."""
+"""Shared helpers of the corpus jobs."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityscope.session import work_path
 from entityscope.sources.tables import table_path
 
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -19,22 +17,6 @@ def read_corpus(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, table))
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared work folder that no other run uses."""
-    return work_path(spark, f"{name}-{uuid.uuid4().hex}")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    This cuts the lineage: what follows never recomputes ``df``, also when an
-    executor is lost.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Jobs run inside send ``rows`` rows at a time to Python, where texts are long and memory is short."""

@@ -12,7 +12,8 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityscope.llm.common import ASCII_UPPER, stored
+from entityscope.llm.common import ASCII_UPPER
+from entityscope.session import stored
 from entityscope.llm.term_matrix import row_totals, term_matrix
 
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_UPPER_PERCENT = 200, 50, 3

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityscope.llm.common import lower_ascii, stored, text_key
+from entityscope.llm.common import lower_ascii, text_key
+from entityscope.session import stored
 
 BLANKS = " \t\n\u000b\f\r"
 HASH_RANGE_BITS, DOC_SLICES = 12, 64

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityscope.llm.common import stored, text_key
-from entityscope.llm.components import connected_components
+from entityscope.llm.common import text_key
+from entityscope.session import stored
+from entityscope.operators.components import connected_components
 from entityscope.llm.shingles import BANDS, band_keys, mix, only_first, shingle_sets
 
 SET = ["d1", "d2"]

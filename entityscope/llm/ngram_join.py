@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from entityscope.llm.common import small_batches, stored, text_key
-from entityscope.llm.components import connected_components
+from entityscope.llm.common import small_batches, text_key
+from entityscope.session import stored
+from entityscope.operators.components import connected_components
 from entityscope.llm.shingles import mix, shingle_sets
 
 SLICE_ROWS, PAIR_ROWS = 1000, 200
