@@ -12,9 +12,9 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityscope.llm.common import ASCII_UPPER
+from entityscope.llm.common import ASCII_UPPER, small_batches
 from entityscope.session import stored
-from entityscope.llm.term_matrix import row_totals, term_matrix
+from entityscope.llm.term_matrix import SHARD_ROWS, row_totals, term_matrix
 
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_UPPER_PERCENT = 200, 50, 3
 MARKUP = "#$%&*|"
@@ -53,7 +53,8 @@ def filter_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     kind = ["part", "fails", "good", "toxic"]
     flagged = totals.join(marks, "doc_id", "left").na.fill(0, ["good", "toxic"]).withColumn("fails", letters(failures))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first")
-    alike = stored(flagged.groupBy("digest", *kind).agg(F.count("*").alias("n"), first), "alike")
+    with small_batches(docs.sparkSession, SHARD_ROWS):
+        alike = stored(flagged.groupBy("digest", *kind).agg(F.count("*").alias("n"), first), "alike")
 
     originals = alike.groupBy("digest").agg(F.min(F.struct("first", *kind)).alias("of")).select("of.*").groupBy(*kind).agg(F.count("*").alias("n"))
     copied = F.concat("fails", F.lit("E")).alias("fails")

@@ -7,14 +7,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityscope.llm.common import small_batches
-from entityscope.session import stored
-
-SHARD_ROWS = 2000
+SHARD_ROWS, SHARD_BYTES = 2000, 4_000_000
 
 
 def one_list(values: pa.Array) -> pa.Array:
@@ -22,6 +20,16 @@ def one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def shard_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of each shard: up to ``SHARD_ROWS`` texts and ``SHARD_BYTES``, or one longer text."""
+    ends, at = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+    while at < len(ends):
+        full = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SHARD_BYTES, "right"))
+        upto = min(max(full, at + 1), at + SHARD_ROWS)
+        yield at, upto - at
+        at = upto
+
+
 def count_words(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words, and the rows of the matrix: where each starts, its columns (places in the words) and counts."""
     split = [(t or "").encode().split() for t in texts]
@@ -40,13 +48,18 @@ def count_symbols(texts: list[str | None], symbols: str) -> pa.Array:
 
 
 def local_shards(docs: DataFrame, row: Column, symbols: dict[str, str]) -> DataFrame:
-    """Shards of up to ``SHARD_ROWS`` documents whose columns are places in the shard's own ``words``."""
+    """Shards of documents whose columns are places in the shard's own ``words``.
+
+    A shard is one large row.  Shards go on to the next step one at a time and are
+    not stored: files are read and written many rows at once, which would take
+    the memory of all shards of a file.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at in range(0, len(batch), SHARD_ROWS):
-                part = batch.slice(at, SHARD_ROWS)
+            for place in shard_slices(batch["text"]):
+                part = batch.slice(*place)
                 words, *arrays = count_words(part["text"].to_pylist())
                 lists = [one_list(pa.array(a, pa.int32())) for a in arrays]
                 fields = [*part["row"].flatten(), *(count_symbols(part["text"].to_pylist(), chars) for chars in symbols.values())]
@@ -59,8 +72,7 @@ def local_shards(docs: DataFrame, row: Column, symbols: dict[str, str]) -> DataF
     kept, kind = [name for name, _ in fields], "struct<" + ",".join(f"`{name}`: {of}" for name, of in fields) + ">"
     names = ["shard", "rows", "starts", "columns", "counts", "words"]
     schema = f"shard long, rows array<{kind}>, starts array<int>, columns array<int>, counts array<int>, words array<string>"
-    with small_batches(docs.sparkSession, SHARD_ROWS):
-        return stored(source.mapInArrow(build, schema), "shards")
+    return source.mapInArrow(build, schema)
 
 
 def dictionary(shards: DataFrame) -> DataFrame:

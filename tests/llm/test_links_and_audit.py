@@ -68,6 +68,15 @@ def test_matrix_holds_all_words(docs, no_docs, rows):
     assert term_matrix(no_docs, key).collect() == []
 
 
+def test_shards_are_bounded_by_bytes_and_pass_through(spark):
+    """Made-up texts, one of them longer than a whole shard: long texts make smaller shards, and none is written to a file."""
+    texts = ["é" * 900_000] * 5 + [None, "a b"] + ["x " * 2_500_000, "c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    matrix = term_matrix(docs, F.struct("doc_id"))
+    assert [[r["doc_id"] for r in shard["rows"]] for shard in matrix.select("rows").collect()] == [[0, 1], [2, 3], [4, 5, 6], [7], [8]]
+    assert matrix.inputFiles() == []
+
+
 def plain_audit(rows, labels):
     """The audit counted document by document for every order."""
     docs, seen = [], set()
