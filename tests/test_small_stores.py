@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from entityscope.operators.documents import SLICES
 from entityscope.params import DEFAULT_PARAMS
@@ -139,6 +140,14 @@ def test_restated_totals_equal_each_run_counted_alone(spark, tmp_path):
         assert (run.published, run.restated, run.late_changes) == (known, scoped(changes.merged_store(source, happened), params).count(), late), d
 
 
+def test_facts_of_a_busy_target_are_counted_without_pairing_records_and_versions(spark):
+    steps = "axis string, entity_id string, idx int, delta int"
+    records = spark.createDataFrame([("published", "p", i, 1000) for i in range(1, 6)], steps)
+    named = spark.createDataFrame([("published", "p", i, 1 if i % 2 else -1) for i in range(1, 5)], steps).withColumn("of_country", F.lit("ru"))
+    got = {r.idx: r.delta for r in runs.scope_products(records, named).collect()}
+    assert got == {1: 1000, 2: -1000, 3: 3000, 4: -3000}
+
+
 def test_documents_and_details_of_each_run(spark, tmp_path):
     store = [document("p", country="ru", caption="IVAN Petrov"), sanction("s1", "p", start="2022-03-01"), sanction("s2", "p", start="2022-03-05", issuer="gb")]
     clocks = [(1, at("2022-02-01"), "ru"), (2, at("2022-03-02"), "ru"), (3, at("2022-03-06"), "ru"), (4, at("2022-03-06"), "by"), (3, at("2022-03-06"), "ru")]
