@@ -163,3 +163,10 @@ def test_dates_with_a_trailing_line_break_do_not_parse(spark):
 def test_composed_and_decomposed_names_agree(spark, caption, expected):
     for form in ("NFC", "NFD"):
         assert one(spark, clean_name(F.col("v")), unicodedata.normalize(form, caption)) == expected
+
+
+def test_properties_read_together_are_as_strict_as_one_alone(spark):
+    texts = ['{"properties": {"a": ["x", "y"], "b": "x", "c": []}}', '{"properties": {"a": ["x", null], "b": ["1", 2], "c": ["z"]}}', "[1]", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").select(J.parse_document(F.col("text")).alias("doc"))
+    rows = docs.select(J.string_lists(F.col("doc"), ["a", "b", "c"]), F.array(*[J.string_list(F.col("doc"), p) for p in "abc"])).collect()
+    assert [r[0] for r in rows] == [r[1] for r in rows] == [[["x", "y"], None, None], [None, None, ["z"]], [None] * 3, [None] * 3]
