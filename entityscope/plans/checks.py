@@ -13,7 +13,7 @@ from entityscope.params import DEFAULT_PARAMS, ReportParams
 from entityscope.sources.typed_documents import read_documents
 from entityscope.plans.facts import FACT_COLUMNS, scoped
 from entityscope.plans.publish import read_published, report_frames, write_outputs
-from entityscope.plans.reports import summary_rows
+from entityscope.plans.reports import summary_rows, with_display_names
 from entityscope.session import cut_lineage, source_key, work_path
 from entityscope.sources import tables
 
@@ -128,7 +128,7 @@ def report_consistency_checks(spark: SparkSession, tables_dir: str, params: Repo
                               out_dir: str | None = None, fail: bool = True) -> DataFrame:
     """Publish one run's outputs, check them against each other, and fail on any broken law."""
     out = out_dir or work_path(spark, "checked_reports", source_key(tables_dir))
-    facts = cut_lineage(scoped(read_documents(spark, tables_dir), params).select(*FACT_COLUMNS))
+    facts = cut_lineage(scoped(with_display_names(read_documents(spark, tables_dir)), params).select(*FACT_COLUMNS))
     write_outputs(report_frames(facts, tables.read_authority_codes(spark, tables_dir), params), out)
     result = check_outputs(spark, out, summary_rows(facts, params))
     failed = result.where(~F.col("passed")).collect()

@@ -289,3 +289,12 @@ def test_jobs_over_one_small_store(spark, tmp_path, job):
         "merge_fragments": None,
     }[job.__name__]
     assert found == wanted if isinstance(wanted, list) else wanted is None or len(found) == wanted
+
+
+def test_names_are_cleaned_for_targets_and_not_for_each_of_their_facts(spark, tmp_path, capsys):
+    folder = write_tables(spark, tmp_path, [document("p", caption="ANNA-b", country="ru"), sanction("s", "p"), sanction("t", "p", issuer="gb")])
+    table = reports.detail_table(spark, folder)
+    assert {r["name"] for r in table.collect()} == {"Anna B"}
+    table.explain(True)
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert 0 < plan.index("Join Inner") < plan.index("translate(")
