@@ -26,7 +26,8 @@ from entityscope.session import stored
 from entityscope.operators.components import connected_components
 from entityscope.llm.shingles import mix, shingle_sets
 
-SLICE_ROWS, PAIR_ROWS = 1000, 200
+SLICE_ROWS, PAIR_ROWS, DEALT_ROWS = 1000, 200, 2000
+RANGES = np.arange(1024, dtype=np.uint64) << np.uint64(54)
 CUTS = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
 
 
@@ -41,11 +42,60 @@ def sample_length(n: int, percent: int) -> int:
     A similar set lacks at most ``n - ceil(percent * n / 100)`` of them, so of
     these, at least a twentieth of the set and one are held by others too.
     """
-    return n - -(-percent * n // 100) + 1 + -(-n // 20)
+    return min(n, n - -(-percent * n // 100) + 1 + -(-n // 20))
+
+
+def least_shared(n: int, percent: int) -> int:
+    """How many n-grams the sample of a set of ``n`` shares with that of any similar set, which may be smaller."""
+    smallest = -(-percent * n // 100)
+    return sample_length(smallest, percent) - smallest + -(-percent * smallest // 100)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers with their first bytes together, then their second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0] for p in parts.to_pylist()])
+
+
+def shared_codes(lists: DataFrame) -> DataFrame:
+    """``node, x, df``: each hash ``x`` in the lists (``node, codes``) that more than one of them holds, and how many do.
+
+    Hashes are dealt by their range and packed, many to a row: as rows of their
+    own they would take several times the space of the texts.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch["codes"].flatten().to_numpy().view(np.uint64)
+            nodes = np.repeat(batch["node"].to_numpy(), batch["codes"].value_lengths().to_numpy())
+            order = np.argsort(codes)
+            codes, nodes = codes[order], nodes[order]
+            ends = np.append(np.searchsorted(codes, RANGES), len(codes))
+            filled = np.flatnonzero(np.diff(ends))
+            columns = [pa.array([packed(v[ends[r] : ends[r + 1]]) for r in filled], pa.binary()) for v in (codes, nodes)]
+            yield pa.record_batch([pa.array(filled, pa.int64()), *columns], ["part", "codes", "nodes"])
+
+    def count(part: pa.Table) -> pa.Table:
+        codes, nodes = unpacked(part["codes"]), unpacked(part["nodes"])
+        order = np.argsort(codes)
+        codes, nodes = codes[order], nodes[order]
+        held = np.diff(np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1], [True]])))
+        df = np.repeat(held, held)
+        shared = df > 1
+        return pa.table({"node": nodes[shared], "x": codes[shared], "df": df[shared]})
+
+    dealt = lists.select("node", "codes").mapInArrow(deal, "part long, codes binary, nodes binary")
+    return dealt.groupBy("part").applyInArrow(count, "node long, x long, df long")
 
 
 def described_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, text_key, n_shingles, d1, d2, first``: size and 128-bit digest of each set, and its first n-grams by hash."""
+    """``doc_id, text_key, n_shingles, d1, d2, needed, first``: size and 128-bit digest of each set, and its first n-grams by hash.
+
+    A set has no partner if others hold fewer than ``needed`` of these.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,9 +105,11 @@ def described_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 digests = [pa.array([int(mix(s, k).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()) for k in (1, 2)]
                 first = as_lists([s[: sample_length(len(s), percent)] for s in sets])
                 counts = pa.array([len(s) for s in sets], pa.int64())
-                yield pa.record_batch([part["doc_id"], part["text_key"], counts, *digests, first], ["doc_id", "text_key", "n_shingles", "d1", "d2", "first"])
+                needed = pa.array([least_shared(len(s), percent) for s in sets], pa.int64())
+                columns = [part["doc_id"], part["text_key"], counts, *digests, needed, first]
+                yield pa.record_batch(columns, ["doc_id", "text_key", "n_shingles", "d1", "d2", "needed", "first"])
 
-    schema = "doc_id long, text_key long, n_shingles long, d1 long, d2 long, first array<long>"
+    schema = "doc_id long, text_key long, n_shingles long, d1 long, d2 long, needed long, first array<long>"
     return docs.select("doc_id", "text_key", "text").mapInArrow(describe, schema)
 
 
@@ -80,12 +132,12 @@ def rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     N-grams of one set only come first in the order.  They are counted in
     ``own`` and in the places but not listed.
     """
-    grams = sets.select("node", "n", F.explode("codes").alias("x"))
-    common = grams.groupBy("x").agg(F.count("*").alias("df")).where("df > 1")
     of_set = Window.partitionBy("node").orderBy(F.desc("df"), F.desc("x"))
     shared = F.count("*").over(of_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     places = (F.col("n") - shared).alias("own"), (F.col("n") - F.row_number().over(of_set)).alias("pos")
-    placed = grams.join(common, "x").select("x", "node", "n", *places)
+    with small_batches(sets.sparkSession, DEALT_ROWS):
+        grams = stored(shared_codes(sets), "shared-n-grams")
+    placed = grams.join(sets.select("node", "n"), "node").select("x", "node", "n", *places)
     return placed.where(f"pos <= n - ceil({percent} * n / 100)")
 
 
@@ -111,8 +163,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     keep[i] = (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= total
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    codes = [sets.select(F.col("node").alias(side), F.col("codes").alias(f"codes_{side}")) for side in ("a", "b")]
-    both = pairs.select("a", "b").join(codes[0], "a").join(codes[1], "b").select("a", "b", "codes_a", "codes_b")
+    # Each side is looked up by itself, so that only sets in pairs are shuffled when the pairs are few.
+    sides = [sets.select(F.col("node").alias(side), F.col("codes").alias(f"codes_{side}")).join(pairs, side) for side in ("a", "b")]
+    both = sides[0].join(sides[1], ["a", "b"]).select("a", "b", "codes_a", "codes_b")
     with small_batches(sets.sparkSession, PAIR_ROWS):
         return stored(both.mapInArrow(verify, "a long, b long"), "similar-pairs")
 
@@ -139,7 +192,7 @@ def linked_components(sets: DataFrame, percent: int) -> DataFrame:
     smaller = left.where(f"{100 + percent} * (n - pos) >= {2 * percent} * n")
     across = smaller.join(right, "x").where("c != c_b and (n < n_b or n = n_b and node < b)").where(can_be_similar(percent))
     late = across.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = similar_pairs(late, sets, percent)
+    links = similar_pairs(stored(late, "late-pairs"), sets, percent)
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
@@ -153,20 +206,18 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     nothing, and rows without an id pass links on but name no component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
-    described = stored(described_sets(docs, size, percent), "described-sets")
+    described = stored(described_sets(docs, size, percent).withColumn("row", F.monotonically_increasing_id()), "described-sets")
     holder = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("holder")
-    equal = described.where("n_shingles > 0").withColumnRenamed("d1", "node").groupBy("node", "d2")
-    nodes = equal.agg(holder, F.min("n_shingles").alias("n"))
-    nodes = stored(nodes.select("node", F.col("node").alias("d1"), "d2", F.col("holder.doc_id").alias("id"), F.col("holder.text_key").alias("key"), "n"), "nodes")
+    equal = described.where("n_shingles > 0").groupBy("d1", "d2")
+    nodes = equal.agg(F.min("row").alias("node"), holder, F.min("needed").alias("needed"), F.count("*").alias("copies"))
+    nodes = stored(nodes.select("node", "d1", "d2", F.col("holder.doc_id").alias("id"), F.col("holder.text_key").alias("key"), "needed", "copies"), "nodes")
 
     # A set with too many n-grams of its own has no partner; the others are put in the order of rarity.
-    first = equal.agg(F.min("first").alias("first")).select("node", F.explode("first").alias("x"))
-    common = first.groupBy("x").agg(F.count("*").alias("held")).where("held > 1").select("x")
-    shared = first.join(common, "x").groupBy("node").agg(F.count("*").alias("shared"))
-    own_at_most = F.col("n") - F.ceil(percent * F.col("n") / 100)
-    sampled = F.least("n", own_at_most + 1 + F.ceil(F.col("n") / 20))
-    partners = nodes.join(shared, "node").where(F.col("shared") >= sampled - own_at_most)
-    wanted = stored(partners.select("node", "id", "key"), "wanted")  # of known size, so that a small one is broadcast
+    with small_batches(docs.sparkSession, DEALT_ROWS):
+        held = shared_codes(described.select(F.col("row").alias("node"), F.col("first").alias("codes")))
+        held = stored(held.groupBy("node", "df").agg(F.count("*").alias("shared")), "held-by-others")
+    partners = nodes.join(held, "node").where("df > copies").groupBy("node", "id", "key", "needed").agg(F.sum("shared").alias("shared"))
+    wanted = stored(partners.where("shared >= needed").select("node", "id", "key"), "wanted")  # of known size, so that a small one is broadcast
     held = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
     sets = stored(full_sets(held.groupBy("node").agg(F.min("text").alias("text")), size), "sets")
     components = linked_components(sets, percent)

@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import permutations
 
 from entityscope.llm.filter_audit import audit_orders, filter_failures
-from entityscope.llm.ngram_join import ngram_groups
+from entityscope.llm.ngram_join import ngram_groups, shared_codes
 from entityscope.llm.term_matrix import dictionary, row_totals, term_matrix
 from pyspark.sql import functions as F
 
@@ -38,6 +38,17 @@ def test_groups_of_odd_documents(docs, no_docs, rows):
     assert ngram_groups(no_docs).collect() == []
 
 
+def test_hashes_held_by_several_sets(spark):
+    """Hashes of all ranges, negative ones too, are counted over all sets and keep their nodes."""
+    rng = random.Random(5)
+    hashes = [rng.randrange(-(2**63), 2**63) for _ in range(300)] + [-1, 0, 2**63 - 1, -(2**63)]
+    sets = {rng.randrange(-(2**63), 2**63): rng.sample(hashes, rng.randint(0, 40)) for _ in range(50)}
+    held = Counter(x for codes in sets.values() for x in codes)
+    want = {(node, x, held[x]) for node, codes in sets.items() for x in codes if held[x] > 1}
+    found = shared_codes(spark.createDataFrame(list(sets.items()), "node long, codes array<long>").repartition(3)).collect()
+    assert len(found) == len(want) > 500 and set(map(tuple, found)) == want
+
+
 def test_groups_of_edited_copies(spark):
     """Families of copies near the limit, some without the text that they come from."""
     rng = random.Random(11)
