export_entity_graph: keep only references before edges are grouped

Symptom: The export sorted every property value of the store up to three times and spilled when a task had little memory.
Evidence: Over 0.08 GB of store, 4.0 million values were grouped and shuffled twice, though only 0.49 million of them name an entity. With about 0.2 GB of execution and storage memory for four tasks, grouping and the merge join spilled 812 MB.
Fix: Values are matched with the known ids first, in a shuffled hash join that holds a share of the distinct ids and sorts nothing. Only the references left are dealt out by whole edge and grouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 771 s, shuffle 5.84 -> 3.50 GB, spill 2.54 -> 0.00 GB, read 1.32 -> 1.40 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 504 -> 0 MB; at 6 GB of input CPU 4287 -> 2766 s, shuffle 34.92 -> 20.95 GB, spill 11.53 -> 0.00 GB, read 7.93 -> 8.33 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 948 -> 0 MB; with hot keys, at 1 GB of input CPU 1044 -> 694 s, shuffle 5.84 -> 3.50 GB, spill 2.54 -> 0.00 GB, read 1.32 -> 1.40 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 504 -> 0 MB.

@@ -52,6 +52,22 @@ def entity_networks(spark: SparkSession, tables_dir: str, params: ReportParams =
     return found.join(sizes, "network").select("id", "network", "members", "targets")
 
 
+def reference_edges(store: DataFrame, known: DataFrame) -> DataFrame:
+    """``source, property, target, datasets``: the property values that equal an ``id`` of ``known``.
+
+    Most values are names, dates or texts.  They are left out before the rows of
+    an edge are brought together, so only references are sorted and grouped.
+    """
+    values = member_entries(objects(store), "id", "dataset").select(
+        F.col("id").alias("source"), F.col("property"), F.explode(string_items(F.col("value"))).alias("target"), "dataset"
+    )
+    # A task holds its share of the distinct ids and streams the values past them; a merge join would sort every value.
+    references = values.join(known.select(F.col("id").alias("target")).hint("shuffle_hash"), "target", "left_semi")
+    # Dealt by the whole edge: by target alone, all references to a much-named entity would be grouped in one task.
+    edges = references.repartition("source", "property", "target").groupBy("source", "property", "target")
+    return edges.agg(F.array_sort(F.collect_set("dataset")).alias("datasets"))
+
+
 def export_entity_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the store as a table of nodes and a table of edges, and return the edges.
 
@@ -62,10 +78,6 @@ def export_entity_graph(spark: SparkSession, tables_dir: str, out_dir: str | Non
     store = read_store(spark, tables_dir)
     nodes = store.groupBy("id").agg(F.array_sort(F.collect_set("dataset")).alias("datasets"))
     publish_table(nodes, os.path.join(out, "nodes"))
-    values = member_entries(objects(store), "id", "dataset").select(
-        F.col("id").alias("source"), F.col("property"), F.explode(string_items(F.col("value"))).alias("target"), "dataset"
-    )
-    edges = values.groupBy("source", "property", "target").agg(F.array_sort(F.collect_set("dataset")).alias("datasets"))
-    known = spark.read.parquet(os.path.join(out, "nodes")).select(F.col("id").alias("target"))
-    publish_table(edges.join(known, "target", "left_semi").select("source", "property", "target", "datasets"), os.path.join(out, "edges"))
+    known = spark.read.parquet(os.path.join(out, "nodes")).select("id")
+    publish_table(reference_edges(store, known), os.path.join(out, "edges"))
     return spark.read.parquet(os.path.join(out, "edges"))

@@ -48,6 +48,19 @@ def test_graph_of_all_references(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "graph" / "nodes")).select("id")) == [("p",), ("q",), ("r",), ("s",)]
 
 
+def test_graph_keeps_datasets_and_drops_other_values_before_grouping(spark):
+    a, b = document("a", entity=["hub", "a note"], country="ru"), document("b", entity="hub", owner=["b", "hub"])
+    one, two = map(json.dumps, (a, b))
+    stored = [("a", "z", one), ("a", "y", one), ("a", "y", one), ("a", None, one), ("b", None, two), (None, "y", two), ("hub", "y", None), ("gone", "y", "{")]
+    store = spark.createDataFrame(stored, "id string, dataset string, entity string")
+    edges = networks.reference_edges(store, store.select("id").distinct())
+    assert rows(edges) == sorted(
+        [("a", "entity", "hub", ["y", "z"])] + [(i, p, t, d) for i, d in (("b", []), (None, ["y"])) for p, t in (("entity", "hub"), ("owner", "b"), ("owner", "hub"))], key=repr
+    )
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [source") < plan.index("Join LeftSemi") and "Aggregate [source" not in plan[plan.index("Join LeftSemi"):]
+
+
 # ---------------------------------------------------------------- targets
 
 def test_response_times(spark, tmp_path):
