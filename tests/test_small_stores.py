@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from entityscope.operators.documents import SLICES
+from entityscope.operators.documents import SLICES, frequent_references
 from entityscope.params import DEFAULT_PARAMS
 from entityscope.plans import analytics, backfill, changes, checks, facts, networks, profiling, publish, reports, runs
 from entityscope.plans.facts import scoped
@@ -110,6 +110,15 @@ def test_hot_target_is_joined_in_slices(spark, tmp_path):
     assert SLICES >= 100 and len(in_tasks) == 8 and max(r["count"] for r in in_tasks) < 900
 
 
+def test_frequent_references_are_found_from_bucket_counts(spark):
+    refs = [None] * 300 + [["hot", "other"]] * 600 + [["warm"]] * 10 + [["rare"]] * 9 + [[f"r{i}"] for i in range(1081)]
+    records = spark.createDataFrame([(r,) for r in refs], "ref array<string>")
+    found = frequent_references(records)
+    assert dict(rows(found.where("_ref is not null"))) == {"hot": 60, "warm": 1}
+    assert "Aggregate [_bucket" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(frequent_references(records.limit(0))) == []
+
+
 # ---------------------------------------------------------------- runs
 
 def test_run_labels(spark, tmp_path):
