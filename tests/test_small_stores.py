@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,18 @@ def test_frequent_references_are_found_from_bucket_counts(spark):
     assert rows(frequent_references(records.limit(0))) == []
 
 
+def test_code_of_scoped_facts_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    docs = typed_documents.read_documents(spark, write_tables(spark, tmp_path, [document("a", country="ru"), sanction("s", "a")]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only made while the job runs
+    try:
+        scoped(docs).select("entity_id", "origin", "start").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 # ---------------------------------------------------------------- runs
 
 def test_run_labels(spark, tmp_path):
