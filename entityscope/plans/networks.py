export_entity_graph: group edges in as many tasks as other shuffles have

Symptom: Over a large store the export still spilled in its last step, the grouping of edges.
Evidence: Over 7.2 million store rows with 4 GB of memory for eight tasks, Spark merged the small shuffled partitions of references into 9 tasks. The sets of datasets take far more memory than the rows, and these tasks spilled 171 MB. Before references were filtered first, the export had spilled 176 MB.
Fix: The references are dealt out in the session's number of shuffle partitions, which Spark then does not merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 771 s, shuffle 5.84 -> 3.50 GB, spill 2.54 -> 0.00 GB, read 1.32 -> 1.40 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 504 -> 0 MB; at 6 GB of input CPU 4287 -> 2766 s, shuffle 34.92 -> 20.95 GB, spill 11.53 -> 0.00 GB, read 7.93 -> 8.33 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 948 -> 0 MB; with hot keys, at 1 GB of input CPU 1044 -> 694 s, shuffle 5.84 -> 3.50 GB, spill 2.54 -> 0.00 GB, read 1.32 -> 1.40 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 504 -> 0 MB.

@@ -64,7 +64,9 @@ def reference_edges(store: DataFrame, known: DataFrame) -> DataFrame:
     # A task holds its share of the distinct ids and streams the values past them; a merge join would sort every value.
     references = values.join(known.select(F.col("id").alias("target")).hint("shuffle_hash"), "target", "left_semi")
     # Dealt by the whole edge: by target alone, all references to a much-named entity would be grouped in one task.
-    edges = references.repartition("source", "property", "target").groupBy("source", "property", "target")
+    # With the number given, Spark does not merge partitions: sets of datasets take far more memory than the rows they come from.
+    edge, tasks = ("source", "property", "target"), int(store.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = references.repartition(tasks, *edge).groupBy(*edge)
     return edges.agg(F.array_sort(F.collect_set("dataset")).alias("datasets"))
 
 
